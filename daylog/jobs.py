@@ -11,15 +11,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daylog.operators import approx as A
 from daylog.operators import daily as D
 from daylog.operators import extract as X
 from daylog.operators import insights as I
+from daylog.operators import model as M
+from daylog.operators import profiles as P
+from daylog.operators import quality as Q
+from daylog.plans import training as T
 from daylog.sources import notes_log as N
-from daylog.sources.tables import read_notes
+from daylog.sources.tables import read_members, read_notes
+
+
+def _log_for_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The notes log for jobs that run the text rules on log rows directly."""
+    return read_notes(spark, tables_dir, spread=True)
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.daily_features(read_notes(spark, tables_dir))
+    return D.daily_features(_log_for_text(spark, tables_dir))
+
+
+def _daily_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.daily_values(_log_for_text(spark, tables_dir))
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,35 +102,35 @@ def extract_junk_food(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.daily_rollup(X.current_note_metrics(read_notes(spark, tables_dir)))
+    return D.daily_rollup(X.current_note_metrics(_log_for_text(spark, tables_dir)))
 
 
 def fill_daily_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.daily_values(read_notes(spark, tables_dir))
+    return _daily_values(spark, tables_dir)
 
 
 def rolling_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.rolling_means(D.daily_values(read_notes(spark, tables_dir)))
+    return D.rolling_means(_daily_values(spark, tables_dir))
 
 
 def rolling_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.rolling_deltas(D.daily_values(read_notes(spark, tables_dir)))
+    return D.rolling_deltas(_daily_values(spark, tables_dir))
 
 
 def exercise_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.exercise_flag(D.daily_values(read_notes(spark, tables_dir)))
+    return D.exercise_flag(_daily_values(spark, tables_dir))
 
 
 def exercise_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.exercise_streak(D.daily_values(read_notes(spark, tables_dir)))
+    return D.exercise_streak(_daily_values(spark, tables_dir))
 
 
 def sleep_deficit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.sleep_deficit(D.daily_values(read_notes(spark, tables_dir)))
+    return D.sleep_deficit(_daily_values(spark, tables_dir))
 
 
 def weekend_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.weekend_flag(D.daily_values(read_notes(spark, tables_dir)))
+    return D.weekend_flag(_daily_values(spark, tables_dir))
 
 
 def daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +138,7 @@ def daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calendar_window_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.calendar_window_features(D.daily_values(read_notes(spark, tables_dir)))
+    return D.calendar_window_features(_daily_values(spark, tables_dir))
 
 
 def recent_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,3 +202,151 @@ def tip_exercise_more(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tip_drink_more(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.rule(_features(spark, tables_dir), "drink_more")
+
+
+# --- audits of the log and the rules ----------------------------------------
+
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.duplicate_deliveries(read_notes(spark, tables_dir))
+
+
+def near_duplicate_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.near_duplicate_notes(_current(spark, tables_dir))
+
+
+def late_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.late_notes(Q.current_ids(read_notes(spark, tables_dir)))
+
+
+def notes_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.notes_quality_report(read_notes(spark, tables_dir))
+
+
+def extraction_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.extraction_coverage(_current(spark, tables_dir))
+
+
+def unparsed_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.unparsed_notes(_current(spark, tables_dir))
+
+
+def orphan_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.orphan_notes(Q.current_ids(read_notes(spark, tables_dir)), read_members(spark, tables_dir))
+
+
+def revision_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.revision_activity(read_notes(spark, tables_dir))
+
+
+def implausible_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.implausible_values(X.extract_metrics(_current(spark, tables_dir)))
+
+
+def logging_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.logging_gaps(D.daily_rollup(X.current_note_metrics(_log_for_text(spark, tables_dir))))
+
+
+# --- profiles --------------------------------------------------------------
+
+
+def weekly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.weekly_rollup(_daily_values(spark, tables_dir))
+
+
+def weekday_weekend_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.weekday_weekend_profile(_features(spark, tables_dir))
+
+
+def language_daily_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.language_daily_means(_features(spark, tables_dir), read_members(spark, tables_dir))
+
+
+def user_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.user_baselines(_features(spark, tables_dir))
+
+
+def metric_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.metric_anomalies(_features(spark, tables_dir))
+
+
+def streak_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.streak_leaderboard(_features(spark, tables_dir))
+
+
+def longest_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.longest_streaks(_features(spark, tables_dir))
+
+
+# --- sketches and samples ----------------------------------------------------
+
+
+def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_daily_active_users(Q.current_ids(read_notes(spark, tables_dir)))
+
+
+def approx_sleep_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_sleep_quantiles(_features(spark, tables_dir))
+
+
+def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_top_terms(_current(spark, tables_dir))
+
+
+def sampled_note_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.sampled_note_audit(read_notes(spark, tables_dir))
+
+
+# --- models ----------------------------------------------------------------
+
+
+def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.labelled_features(_log_for_text(spark, tables_dir))
+
+
+def daily_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.daily_labels(N.prepare_notes(_current(spark, tables_dir)))
+
+
+def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.training_set(_labelled(spark, tables_dir), "wellbeing")
+
+
+def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.split_train_test(M.training_set(_labelled(spark, tables_dir), "wellbeing"))
+
+
+def choose_task(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.choose_task(M.training_set(_labelled(spark, tables_dir), "wellbeing"), "wellbeing")
+
+
+def encode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.encode_labels(M.training_set(_labelled(spark, tables_dir), "mood"), "mood")
+
+
+def label_metric_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.label_metric_correlation(M.training_set(_labelled(spark, tables_dir), "wellbeing"))
+
+
+def fit_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.fit_regression_table(_labelled(spark, tables_dir))
+
+
+def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.top_features(T.fit_regression_table(_labelled(spark, tables_dir)), 10)
+
+
+def score_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.score_predictions(_labelled(spark, tables_dir), "wellbeing")
+
+
+def fit_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.fit_classifier(_labelled(spark, tables_dir), "mood")
+
+
+def train_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.train_baseline(_labelled(spark, tables_dir), "wellbeing")
+
+
+def predict_wellbeing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.predict_wellbeing(_labelled(spark, tables_dir))

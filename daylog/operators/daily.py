@@ -157,15 +157,19 @@ def weekend_flag(daily: DataFrame) -> DataFrame:
     return daily.select("user_id", "date", is_weekend_column())
 
 
-def features_from_daily(daily_filled: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+def features_from_daily(
+    daily_filled: DataFrame, config: FeatureConfig = DEFAULT_CONFIG, carry: list[str] | None = None
+) -> DataFrame:
     """The 26-column feature table from filled daily values.
 
     Every rolling expression shares one window partitioning and ordering, so
     the plan has a single exchange on user_id and a single sort.
     """
     n = config.window_rows
+    carry = list(carry or [])
     base = daily_filled.select(
         *DAILY_COLUMNS,
+        *carry,
         *rolling_mean_columns(n),
         exercise_flag_column(config.exercise_minutes).alias("exercise_flag"),
         sleep_deficit_column(config.sleep_target_hours, n),
@@ -173,7 +177,7 @@ def features_from_daily(daily_filled: DataFrame, config: FeatureConfig = DEFAULT
     )
     # Deltas read the mean columns, so each window mean is computed once.
     deltas = [(F.col(m) - F.col(f"{m}_roll7_mean")).alias(f"{m}_roll7_delta") for m in ROLLED_METRICS]
-    return _with_streak(base.select("*", *deltas)).select(*FEATURE_COLUMNS)
+    return _with_streak(base.select("*", *deltas)).select(*FEATURE_COLUMNS, *carry)
 
 
 def daily_values(

@@ -31,20 +31,6 @@ from daylog.sources.notes_log import CURRENT_NOTES_CTE, latest_revisions
 MAX_EXTRA_TERMS = 10_000
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over the cluster's cores before CPU-heavy work.
-
-    Regex extraction costs far more than moving a row, so when an input has
-    fewer partitions than the cluster has task slots (a small table stored in
-    one row group), it is spread first. Large inputs already arrive in many
-    file splits and are left alone, so no extra shuffle is planned for them.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def normalize_notes(notes: DataFrame, keep_marks: bool = True) -> DataFrame:
     """(note_id, clean): each note's text as the extraction rules see it."""
     return notes.select("note_id", normalize_text("note", keep_marks).alias("clean"))
@@ -63,7 +49,6 @@ def with_metrics(
     regexes read it instead of re-cleaning the note.
     """
     keep = [c for c in (keep if keep is not None else df.columns) if c != "__clean"]
-    df = spread_for_cpu(df)
     cleaned = df.select(*keep, normalize_text(text_col, keep_marks).alias("__clean"))
     return cleaned.select(*keep, *metric_columns(F.col("__clean"), rules))
 

@@ -31,9 +31,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The notes change log, as delivered (duplicates and revisions included)."""
-    return read_table(spark, tables_dir, "notes")
+def read_notes(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
+    """The notes change log, as delivered (duplicates and revisions included).
+
+    ``spread=True`` is for jobs that run the text rules on the log rows
+    before any shuffle (see :func:`spread_scan`).
+    """
+    log = read_table(spark, tables_dir, "notes")
+    return spread_scan(log) if spread else log
 
 
 def read_members(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,3 +51,18 @@ def read_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_extra_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "extra_terms")
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a freshly read table over the cluster's task slots when the
+    files give fewer splits than that.
+
+    Regex work on note text costs far more than moving a row, so a small
+    table stored as a single row group is spread before it. Large tables
+    arrive in many file splits and are returned unchanged, without a shuffle.
+    Only call this on a plain scan: counting its splits plans no job.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
