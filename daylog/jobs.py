@@ -20,7 +20,8 @@ from daylog.operators import profiles as P
 from daylog.operators import quality as Q
 from daylog.plans import training as T
 from daylog.sources import notes_log as N
-from daylog.sources.tables import read_members, read_notes
+from daylog.sources import uploads as U
+from daylog.sources.tables import read_members, read_notes, read_uploads, spread_scan
 
 
 def _log_for_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,3 +351,14 @@ def train_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_wellbeing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.predict_wellbeing(_labelled(spark, tables_dir))
+
+
+# --- uploads ---------------------------------------------------------------
+
+
+def import_csv_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return U.import_csv_uploads(spread_scan(read_uploads(spark, tables_dir)))
+
+
+def upload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return U.upload_rejects(spread_scan(read_uploads(spark, tables_dir)))
