@@ -20,7 +20,11 @@ from daylog.operators import profiles as P
 from daylog.operators import quality as Q
 from daylog.plans import training as T
 from daylog.sources import notes_log as N
+from daylog.session import checkpoint_root, new_work_dir
+from daylog.sources import csv_files as C
 from daylog.sources import uploads as U
+from daylog.streaming import notes as S
+from daylog.streaming import uploads as SU
 from daylog.sources.tables import read_members, read_notes, read_uploads, spread_scan
 
 
@@ -362,3 +366,51 @@ def import_csv_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.upload_rejects(spread_scan(read_uploads(spark, tables_dir)))
+
+
+# --- streams, exports and stored tables ----------------------------------------
+
+
+def _stream(spark: SparkSession, tables_dir: str, name: str, outputs: tuple[str, ...]) -> S.StreamPaths:
+    paths = S.StreamPaths(new_work_dir(spark, name))
+    S.run_notes_stream(spark, tables_dir, paths, outputs, file_pattern="notes.parquet")
+    return paths
+
+
+def stream_note_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _stream(spark, tables_dir, "stream_note_ingest", ())
+    return S.current_from_state(spark, paths.note_state)
+
+
+def stream_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _stream(spark, tables_dir, "stream_daily_rollup", ("rollup",))
+    return S.read_output(spark, paths.rollup, "user_id", D.DAILY_COLUMNS)
+
+
+def stream_feature_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _stream(spark, tables_dir, "stream_feature_refresh", ("features",))
+    return S.read_output(spark, paths.features, "user_id", D.FEATURE_COLUMNS)
+
+
+def stream_short_sleep_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _stream(spark, tables_dir, "stream_short_sleep_alerts", ("alerts",))
+    return S.read_output(
+        spark, paths.alerts, "user_id", ("user_id", "date", "prev_date", "sleep_hours", "prev_sleep_hours")
+    )
+
+
+def watermarked_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "watermarked_daily_rollup")
+    return S.run_watermarked_rollup(spark, tables_dir, out, file_pattern="notes.parquet")
+
+
+def stream_upload_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "stream_upload_import")
+    SU.run_upload_import(spark, tables_dir, out, file_pattern="uploads.parquet")
+    return SU.imported_rows(spark, out)
+
+
+def export_features_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{checkpoint_root(spark)}/daylog/exports/daily_features_csv"
+    C.export_features_csv(_features(spark, tables_dir), path)
+    return C.read_features_csv(spark, path)
