@@ -18,6 +18,7 @@ from daylog.operators import insights as I
 from daylog.operators import model as M
 from daylog.operators import profiles as P
 from daylog.operators import quality as Q
+from daylog.operators import terms as TM
 from daylog.plans import training as T
 from daylog.sources import notes_log as N
 from daylog.session import checkpoint_root, new_work_dir
@@ -25,7 +26,7 @@ from daylog.sources import csv_files as C
 from daylog.sources import uploads as U
 from daylog.streaming import notes as S
 from daylog.streaming import uploads as SU
-from daylog.sources.tables import read_members, read_notes, read_uploads, spread_scan
+from daylog.sources.tables import read_extra_terms, read_members, read_notes, read_uploads, spread_scan
 
 
 def _log_for_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,3 +415,16 @@ def export_features_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/daylog/exports/daily_features_csv"
     C.export_features_csv(_features(spark, tables_dir), path)
     return C.read_features_csv(spark, path)
+
+
+# --- rules extended by configuration -------------------------------------------
+
+
+def extract_with_extra_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rules = X.rules_with_extra_terms(read_extra_terms(spark, tables_dir))
+    return X.extract_metrics(_current(spark, tables_dir), rules)
+
+
+def candidate_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rules = X.rules_with_extra_terms(read_extra_terms(spark, tables_dir))
+    return TM.candidate_terms(_current(spark, tables_dir), rules)

@@ -38,10 +38,11 @@ class StreamPaths:
     """Where one stream keeps its progress and its tables."""
 
     root: str
+    checkpoint_dir: str | None = None
 
     @property
     def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
+        return self.checkpoint_dir or f"{self.root}/_checkpoint"
 
     @property
     def note_state(self) -> str:
