@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daylog.functions.rules import METRIC_NAMES
 from daylog.functions.text import normalize_text
+from daylog.operators.daily import DAILY_CTES
 from daylog.operators.extract import with_metrics
 from daylog.sources.notes_log import merge_note_revisions
 
@@ -74,3 +76,9 @@ def sampled_note_audit(log_or_current: DataFrame, prefix: str = "00", from_log:
     src = log_or_current.where(sample_predicate("note_id", prefix))
     current = merge_note_revisions(src) if from_log else src
     return with_metrics(current, "note", keep=["note_id", "user_id", "source", "note"])
+
+
+# Reference SQL (DuckDB, tables as views named after them) for tests.
+SAMPLED_NOTE_AUDIT_SQL = f"""WITH {DAILY_CTES}
+SELECT note_id, user_id, source, note, {", ".join(METRIC_NAMES)} FROM note_metrics
+WHERE starts_with(md5('audit|' || note_id), '00')"""

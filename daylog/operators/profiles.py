@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daylog.operators.daily import ROLLED_METRICS
+from daylog.operators.daily import DAILY_CTES, ROLLED_METRICS
 
 
 def weekly_rollup(daily_filled: DataFrame) -> DataFrame:
@@ -142,3 +142,61 @@ def longest_streaks(features: DataFrame) -> DataFrame:
         ).alias("b")
     )
     return best.select("user_id", F.col("b.longest").cast("long").alias("longest"), "b.start_date", "b.end_date")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views named after them) for tests
+# ---------------------------------------------------------------------------
+
+WEEKLY_ROLLUP_SQL = f"""WITH {DAILY_CTES}
+SELECT user_id, CAST(date_trunc('week', date) AS DATE) AS week_start, CAST(count(*) AS INTEGER) AS days_logged,
+  avg(sleep_hours) AS avg_sleep_hours, avg(steps) AS avg_steps, avg(coffee_cups) AS avg_coffee_cups,
+  avg(water_ml) AS avg_water_ml, avg(screen_time_min) AS avg_screen_time_min,
+  sum(exercise_min) AS total_exercise_min, sum(alcohol_units) AS total_alcohol_units,
+  CAST(count(*) FILTER (WHERE junk_food = 1) AS INTEGER) AS junk_days
+FROM filled GROUP BY user_id, week_start"""
+
+WEEKDAY_WEEKEND_PROFILE_SQL = f"""WITH {DAILY_CTES}
+SELECT user_id, is_weekend, count(*) AS n_days,
+  {", ".join(f"avg({m}) AS avg_{m}" for m in PROFILE_METRICS)}
+FROM features GROUP BY user_id, is_weekend"""
+
+LANGUAGE_DAILY_MEANS_SQL = f"""WITH {DAILY_CTES}
+SELECT coalesce(split_part(lower(trim(m.locale, ' ')), '-', 1), 'unknown') AS language, f.date,
+  count(*) AS n_users, avg(f.sleep_hours) AS avg_sleep_hours, avg(f.steps) AS avg_steps,
+  avg(f.water_ml) AS avg_water_ml
+FROM features f LEFT JOIN members m ON f.user_id = m.user_id
+GROUP BY 1, 2"""
+
+USER_BASELINES_SQL = f"""WITH {DAILY_CTES}
+SELECT user_id, count(*) AS n_days,
+  {", ".join(f"avg({m}) AS {m}_mean, stddev_samp({m}) AS {m}_sd" for m in ROLLED_METRICS)}
+FROM features GROUP BY user_id"""
+
+METRIC_ANOMALIES_SQL = f"""WITH {DAILY_CTES},
+stats AS (
+  SELECT user_id, date,
+    {", ".join(f"{m} AS v_{m}, avg({m}) OVER (PARTITION BY user_id) AS mean_{m}, stddev_samp({m}) OVER (PARTITION BY user_id) AS sd_{m}" for m in ROLLED_METRICS)}
+  FROM features
+),
+long AS (
+  {" UNION ALL ".join(f"SELECT user_id, date, '{m}' AS metric, v_{m} AS value, mean_{m} AS mean, sd_{m} AS sd FROM stats" for m in ROLLED_METRICS)}
+)
+SELECT user_id, date, metric, value, mean, sd, (value - mean) / sd AS score FROM long
+WHERE sd IS NOT NULL AND sd > 0 AND abs(value - mean) > 3 * sd"""
+
+STREAK_LEADERBOARD_SQL = f"""WITH {DAILY_CTES}
+SELECT CAST(row_number() OVER (ORDER BY current_streak DESC, user_id) AS INTEGER) AS rank,
+  user_id, current_streak, last_date
+FROM (SELECT user_id, arg_max(streak_exercise, date) AS current_streak, max(date) AS last_date
+      FROM features GROUP BY user_id)
+QUALIFY rank <= 100"""
+
+LONGEST_STREAKS_SQL = f"""WITH {DAILY_CTES},
+runs AS (
+  SELECT user_id, rn - streak_exercise AS run, count(*) AS longest, min(date) AS start_date, max(date) AS end_date
+  FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY date) AS rn FROM features)
+  WHERE exercise_flag = 1 GROUP BY user_id, run
+)
+SELECT user_id, longest, start_date, end_date FROM runs
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY longest DESC, start_date) = 1"""

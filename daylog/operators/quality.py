@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daylog.functions.rules import BUILTIN_RULES, METRIC_NAMES, RuleSet, found_column
-from daylog.functions.text import is_blank, normalize_text
-from daylog.sources.notes_log import latest_revisions
+from daylog.functions.rules import BUILTIN_RULES, METRIC_NAMES, RuleSet, found_column, found_sql
+from daylog.functions.text import blank_sql, is_blank, normalize_sql, normalize_text
+from daylog.operators.daily import DAILY_CTES
+from daylog.sources.notes_log import CURRENT_NOTES_CTE, latest_revisions
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -215,3 +216,102 @@ def current_ids(log: DataFrame) -> DataFrame:
     """Current notes' ids, dates and arrival times, folded without the text."""
     cols = ["note_id", "revision", "is_deleted", "user_id", "entry_date", "received_at"]
     return latest_revisions(log.select(*cols), cols).where(~F.col("is_deleted")).drop("is_deleted")
+
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views named after them) for tests
+# ---------------------------------------------------------------------------
+
+DUPLICATE_DELIVERIES_SQL = """SELECT note_id, revision, count(*) AS copies
+FROM notes GROUP BY note_id, revision HAVING count(*) > 1"""
+
+LATE_NOTES_SQL = f"""WITH {CURRENT_NOTES_CTE}
+SELECT * FROM (
+  SELECT note_id, user_id, entry_date, received_at,
+    (epoch_us(received_at) - (date_diff('day', DATE '1970-01-01', entry_date) + 1) * {MICROS_PER_DAY})
+      / {float(MICROS_PER_HOUR)} AS lateness_hours
+  FROM current_notes WHERE entry_date IS NOT NULL
+) WHERE lateness_hours > 48"""
+
+ORPHAN_NOTES_SQL = f"""WITH {CURRENT_NOTES_CTE}
+SELECT note_id, user_id, entry_date, received_at FROM current_notes
+WHERE user_id NOT IN (SELECT user_id FROM members)"""
+
+REVISION_ACTIVITY_SQL = """WITH per_note AS (
+  SELECT user_id, note_id,
+    max(CASE WHEN revision > 1 AND NOT is_deleted THEN 1 ELSE 0 END) AS edited,
+    arg_max(is_deleted, revision) AS deleted, max(revision) AS max_revision
+  FROM notes GROUP BY user_id, note_id
+)
+SELECT user_id, count(*) AS n_notes, CAST(sum(edited) AS BIGINT) AS n_edited,
+  count(*) FILTER (WHERE deleted) AS n_deleted, CAST(max(max_revision) AS INTEGER) AS max_revision
+FROM per_note GROUP BY user_id"""
+
+NOTES_QUALITY_REPORT_SQL = f"""WITH latest AS (
+  SELECT * FROM (SELECT DISTINCT * FROM notes)
+  QUALIFY row_number() OVER (PARTITION BY note_id ORDER BY revision DESC) = 1
+),
+log_stats AS (
+  SELECT source, count(*) AS log_rows, count(DISTINCT (note_id, revision)) AS distinct_rows
+  FROM notes GROUP BY source
+),
+note_stats AS (
+  SELECT source,
+    count(*) FILTER (WHERE is_deleted) AS deleted_notes,
+    count(*) FILTER (WHERE NOT is_deleted) AS current_notes,
+    count(*) FILTER (WHERE NOT is_deleted AND note IS NULL) AS null_note,
+    count(*) FILTER (WHERE NOT is_deleted AND note IS NOT NULL AND {blank_sql("note")}) AS blank_note,
+    count(*) FILTER (WHERE NOT is_deleted AND entry_date IS NULL) AS null_entry_date,
+    count(*) FILTER (WHERE NOT is_deleted AND date_diff('day', DATE '1970-01-01', entry_date)
+      > floor(epoch_us(received_at) / {MICROS_PER_DAY}) + 1) AS future_entry_date
+  FROM latest GROUP BY source
+)
+SELECT l.source, l.log_rows, l.distinct_rows,
+  coalesce(deleted_notes, 0) AS deleted_notes, coalesce(current_notes, 0) AS current_notes,
+  coalesce(null_note, 0) AS null_note, coalesce(blank_note, 0) AS blank_note,
+  coalesce(null_entry_date, 0) AS null_entry_date, coalesce(future_entry_date, 0) AS future_entry_date
+FROM log_stats l LEFT JOIN note_stats n ON l.source IS NOT DISTINCT FROM n.source"""
+
+
+def _found_items(text: str) -> str:
+    items = [f"{found_sql(text, m)} AS found_{m.name}" for m in BUILTIN_RULES.metrics]
+    items.append(f"{found_sql(text, BUILTIN_RULES.junk)} AS found_{BUILTIN_RULES.junk.name}")
+    return ", ".join(items)
+
+
+_FOUND_CTE = f"""found AS (
+  SELECT note_id, user_id, entry_date, note, source, {_found_items("t")}
+  FROM (SELECT *, {normalize_sql("note", True)} AS t FROM current_notes WHERE NOT {blank_sql("note")})
+)"""
+
+EXTRACTION_COVERAGE_SQL = f"""WITH {CURRENT_NOTES_CTE}, {_FOUND_CTE}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS metric, source, count(*) AS n_notes, count(*) FILTER (WHERE found_{m}) AS n_found, "
+    f"count(*) FILTER (WHERE found_{m}) / count(*) AS share FROM found GROUP BY source"
+    for m in METRIC_NAMES
+)
+
+UNPARSED_NOTES_SQL = f"""WITH {CURRENT_NOTES_CTE}, {_FOUND_CTE}
+SELECT note_id, user_id, entry_date, note FROM found
+WHERE NOT ({" OR ".join(f"found_{m}" for m in METRIC_NAMES)})"""
+
+IMPLAUSIBLE_VALUES_SQL = f"""WITH {DAILY_CTES}
+""" + "\nUNION ALL\n".join(
+    f"SELECT note_id, '{m}' AS metric, user_id, entry_date, {m} AS value, {float(v)} AS limit_value "
+    f"FROM note_metrics WHERE {m} > {float(v)}"
+    for m, v in PLAUSIBLE_LIMITS.items()
+)
+
+NEAR_DUPLICATE_NOTES_SQL = f"""WITH {CURRENT_NOTES_CTE}
+SELECT user_id, entry_date, text_key, count(*) AS n_notes, list(note_id ORDER BY note_id) AS note_ids,
+  min(received_at) AS first_received, max(received_at) AS last_received
+FROM (
+  SELECT note_id, user_id, entry_date, received_at, trim({normalize_sql("note", True)}, ' ') AS text_key
+  FROM current_notes WHERE entry_date IS NOT NULL AND NOT {blank_sql("note")}
+) GROUP BY user_id, entry_date, text_key HAVING count(*) >= 2"""
+
+LOGGING_GAPS_SQL = f"""WITH {DAILY_CTES}
+SELECT user_id, gap_start, gap_end, CAST(date_diff('day', gap_start, gap_end) - 1 AS INTEGER) AS missing_days
+FROM (SELECT user_id, date AS gap_start, lead(date) OVER (PARTITION BY user_id ORDER BY date) AS gap_end FROM daily)
+WHERE gap_end IS NOT NULL AND date_diff('day', gap_start, gap_end) - 1 >= 1"""
