@@ -207,15 +207,13 @@ def daily_features(
 def recent_days(features: DataFrame, n_days: int = 7) -> DataFrame:
     """Each person's latest n_days rows, with recency 1 for the latest.
 
-    Columns keep their full-history values. The row_number filter is planned
-    as a per-partition group limit.
+    Columns keep their full-history values. Recency is counted on the
+    ascending per-person ordering of the feature windows, so no second sort
+    is planned.
     """
-    w = Window.partitionBy("user_id").orderBy(F.col("date").desc())
-    return (
-        features.withColumn("recency", F.row_number().over(w))
-        .where(F.col("recency") <= n_days)
-        .select(*features.columns, "recency")
-    )
+    position = F.row_number().over(user_window())
+    recency = (F.count(F.lit(1)).over(Window.partitionBy("user_id")) - position + 1).cast("int")
+    return features.withColumn("recency", recency).where(F.col("recency") <= n_days).select(*features.columns, "recency")
 
 
 def calendar_window_features(daily_filled: DataFrame, days: int = 7, target: float = 7.0) -> DataFrame:

@@ -29,7 +29,7 @@ def write_features_table(spark: SparkSession, log: DataFrame, features_path: str
     """Full build of the stored table from ``log``, recording the arrival
     time it covers."""
     feats = daily_features(log, config).withColumn("bucket", TB.bucket_of("user_id", TB.DEFAULT_BUCKETS))
-    feats.write.mode("overwrite").partitionBy("bucket").parquet(features_path)
+    feats.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(features_path)
     _record_progress(spark, features_path, processed_until)
 
 

@@ -69,7 +69,10 @@ def replace_buckets(
         merged = merge(None, changed.drop("bucket"))
     merged = merged.withColumn("bucket", bucket_of(key, n_buckets))
     filled = merged.unionByName(_placeholders(merged, touched, key))
-    out = filled.checkpoint()
+    # One task per bucket writes it, so a bucket is one file per update
+    # instead of one per task; n_buckets should give buckets of about
+    # 128-512 MB.
+    out = filled.repartition("bucket").checkpoint()
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
