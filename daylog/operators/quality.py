@@ -174,12 +174,14 @@ def unparsed_notes(current: DataFrame, rules: RuleSet = BUILTIN_RULES) -> DataFr
 def orphan_notes(current_ids: DataFrame, members: DataFrame) -> DataFrame:
     """Current notes whose account is missing from the member registry.
 
-    A plain anti join: the planner broadcasts the registry only when its
-    measured size allows, and shuffles both sides otherwise.
+    The registry is compared with the distinct authors first (one row per
+    account, however many notes it wrote), and only the orphaned accounts
+    are joined back to the notes; the planner broadcasts a side only when
+    its measured size allows, and splits skewed partitions otherwise.
     """
-    return current_ids.join(members.select("user_id"), "user_id", "left_anti").select(
-        "note_id", "user_id", "entry_date", "received_at"
-    )
+    authors = current_ids.select("user_id").distinct()
+    orphans = authors.join(members.select("user_id"), "user_id", "left_anti")
+    return current_ids.join(orphans, "user_id", "left_semi").select("note_id", "user_id", "entry_date", "received_at")
 
 
 def revision_activity(log: DataFrame) -> DataFrame:
