@@ -428,3 +428,14 @@ def extract_with_extra_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candidate_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = X.rules_with_extra_terms(read_extra_terms(spark, tables_dir))
     return TM.candidate_terms(_current(spark, tables_dir), rules)
+
+
+# --- added reports -------------------------------------------------------------
+
+
+def new_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.new_insights(I.insight_history(_features(spark, tables_dir)))
+
+
+def weekly_mood_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.weekly_mood_mix(M.daily_labels(N.prepare_notes(_current(spark, tables_dir))))

@@ -200,3 +200,22 @@ runs AS (
 )
 SELECT user_id, longest, start_date, end_date FROM runs
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY longest DESC, start_date) = 1"""
+
+
+MOODS = ("good", "ok", "bad")
+
+
+def weekly_mood_mix(labels: DataFrame) -> DataFrame:
+    """Per person and Monday-to-Sunday week: days whose mood label (trimmed
+    and lower-cased, so ' bad' and 'Good' fold in) was good, ok or bad, and
+    the share of good days among them."""
+    mood = F.lower(F.trim(F.col("mood")))
+    week_start = F.date_sub(F.col("date"), F.weekday("date")).alias("week_start")
+    counted = (
+        labels.where(F.col("mood").isNotNull())
+        .select("user_id", week_start, mood.alias("m"))
+        .groupBy("user_id", "week_start")
+        .agg(*[F.count_if(F.col("m") == F.lit(m)).cast("int").alias(f"{m}_days") for m in MOODS])
+    )
+    rated = F.col("good_days") + F.col("ok_days") + F.col("bad_days")
+    return counted.where(rated > 0).select("*", (F.col("good_days") / rated).alias("good_share"))

@@ -90,3 +90,25 @@ def test_recent_days(spark):
     rows = recent_days(daily_features(log), 3).orderBy("date").collect()
     assert [r["recency"] for r in rows] == [3, 2, 1]
     assert rows[-1]["date"].isoformat() == day(9)
+
+
+def test_weekly_mood_mix_folds_variants(spark):
+    from daylog.operators.model import daily_labels
+    from daylog.operators.profiles import weekly_mood_mix
+    from daylog.sources.notes_log import prepare_notes
+
+    log = log_rows(
+        spark,
+        [
+            {"note": "x", "date": "2025-01-06", "mood": " bad"},
+            {"note": "x", "date": "2025-01-07", "mood": "Good"},
+            {"note": "x", "date": "2025-01-08", "mood": "good"},
+            {"note": "x", "date": "2025-01-13", "mood": "OK "},
+        ],
+    )
+    rows = weekly_mood_mix(daily_labels(prepare_notes(merge_note_revisions(log)))).orderBy("week_start").collect()
+    assert [(str(r["week_start"]), r["good_days"], r["ok_days"], r["bad_days"]) for r in rows] == [
+        ("2025-01-06", 2, 0, 1),
+        ("2025-01-13", 0, 1, 0),
+    ]
+    assert abs(rows[0]["good_share"] - 2 / 3) < 1e-12
