@@ -10,8 +10,9 @@ serves batch jobs, incremental refreshes and streams.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CURRENT_NOTE_COLUMNS = (
     "note_id",
@@ -27,19 +28,31 @@ CURRENT_NOTE_COLUMNS = (
 )
 
 
+FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+               T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
 def latest_revisions(log: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
     """One row per note_id: the given columns of its highest revision.
 
     ``is_deleted`` is always carried. Rows sharing (note_id, revision) are
-    identical, so ties cannot change the result. All carried columns are
-    folded with one ``max_by`` per column: fixed-width columns keep the
-    aggregation hash-based with a map-side combine, so only one row per
-    note and map partition is shuffled.
+    identical, so ties cannot change the result. When every carried column
+    is fixed-width, each is folded with ``max_by`` in a hash aggregation
+    with map-side combining. Otherwise (text columns) the rows are shuffled
+    by note_id once and the top revision is picked by a window, which sorts
+    only after the shuffle.
     """
     carried = [c for c in columns if c not in ("note_id", "revision", "is_deleted")]
-    aggs = [F.max("revision").alias("revision"), F.max_by("is_deleted", "revision").alias("is_deleted")]
-    aggs += [F.max_by(c, "revision").alias(c) for c in carried]
-    return log.groupBy("note_id").agg(*aggs)
+    if all(isinstance(log.schema[c].dataType, FIXED_WIDTH) for c in carried):
+        aggs = [F.max("revision").alias("revision"), F.max_by("is_deleted", "revision").alias("is_deleted")]
+        aggs += [F.max_by(c, "revision").alias(c) for c in carried]
+        return log.groupBy("note_id").agg(*aggs)
+    w = Window.partitionBy("note_id").orderBy(F.col("revision").desc())
+    return (
+        log.select("note_id", "revision", "is_deleted", *carried, F.row_number().over(w).alias("__rank"))
+        .where(F.col("__rank") == 1)
+        .drop("__rank")
+    )
 
 
 def merge_note_revisions(log: DataFrame) -> DataFrame:
@@ -48,20 +61,8 @@ def merge_note_revisions(log: DataFrame) -> DataFrame:
     Deleted notes are dropped; NULL dates and NULL or blank text stay. A note
     re-submitted under another note_id is a separate note.
     """
-    text_cols = ("note", "mood", "source")
-    fixed = [c for c in CURRENT_NOTE_COLUMNS if c not in text_cols]
-    # Carry the text columns as one struct so the whole current row comes
-    # from the same revision.
-    payload = F.struct(*[F.col(c) for c in text_cols]).alias("payload")
-    latest = log.groupBy("note_id").agg(
-        F.max("revision").alias("revision"),
-        F.max_by("is_deleted", "revision").alias("is_deleted"),
-        *[F.max_by(c, "revision").alias(c) for c in fixed if c not in ("note_id", "revision")],
-        F.max_by(payload, "revision").alias("payload"),
-    )
-    return latest.where(~F.col("is_deleted")).select(
-        *[F.col(f"payload.{c}").alias(c) if c in text_cols else F.col(c) for c in CURRENT_NOTE_COLUMNS]
-    )
+    latest = latest_revisions(log, CURRENT_NOTE_COLUMNS)
+    return latest.where(~F.col("is_deleted")).select(*CURRENT_NOTE_COLUMNS)
 
 
 def prepare_notes(current: DataFrame) -> DataFrame:
