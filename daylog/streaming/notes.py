@@ -187,7 +187,8 @@ def watermarked_daily_rollup(
     typos that would drag the watermark ahead, so they are left out. Two
     chained event-time aggregations: per note, then per person and day.
     """
-    arrival_day = F.to_date(F.col("received_at"))
+    # The UTC day of arrival, independent of the session time zone.
+    arrival_day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
     valid = notes.where(
         F.col("entry_date").isNotNull() & (F.col("entry_date") <= F.date_add(arrival_day, future_days))
     )
