@@ -183,7 +183,9 @@ def watermarked_daily_rollup(
     its highest revision seen before the watermark passes its day (a note
     whose highest revision deletes it contributes nothing); the day's row is
     emitted once, when the watermark passes it, and notes arriving later
-    are dropped. Entry dates more than ``future_days`` after arrival are
+    are dropped (Spark filters late rows with the watermark of the previous
+    micro-batch, so a row is dropped from the batch after the one in which
+    the watermark passed its day). Entry dates more than ``future_days`` after arrival are
     typos that would drag the watermark ahead, so they are left out. Two
     chained event-time aggregations: per note, then per person and day.
     """

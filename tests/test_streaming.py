@@ -88,3 +88,47 @@ def test_incremental_refresh_equals_rebuild_and_is_idempotent(spark, small_dir):
     assert untouched, "the cut-off should leave some people unchanged"
     after = _rows(INC.read_features(spark, path))
     assert [r for r in after if r[0] in untouched] == [r for r in before if r[0] in untouched]
+
+
+def _write_files(spark, batches):
+    from tests.notes_factory import log_rows
+
+    folder = tempfile.mkdtemp(prefix="run-wm-", dir="/tmp")
+    for i, rows in enumerate(batches, 1):
+        sub = f"{folder}/b{i}"
+        log_rows(spark, rows).coalesce(1).write.parquet(sub)
+        part = next(f for f in os.listdir(sub) if f.endswith(".parquet"))
+        os.rename(f"{sub}/{part}", f"{folder}/notes-{i:03d}.parquet")
+    return folder
+
+
+def test_watermarked_rollup_drops_late_notes(spark):
+    t0 = dt.datetime(2025, 3, 1, 8)
+    first = [
+        {"note_id": d, "date": (t0 + dt.timedelta(days=d)).date(), "note": "sleep 7 h",
+         "received_at": t0 + dt.timedelta(days=d)}
+        for d in range(10)
+    ]
+    later = t0 + dt.timedelta(days=10)
+    # In time: an edit of the note of day 9, whose day is still open.
+    second = [{"note_id": 9, "revision": 2, "date": t0.date() + dt.timedelta(days=9), "note": "sleep 5 h",
+               "received_at": later}]
+    # Late: day 1 ended long before the watermark (day 9 minus 2 days) that
+    # the earlier batches established.
+    third = [{"note_id": 100, "date": t0.date() + dt.timedelta(days=1), "note": "sleep 9 h", "received_at": later}]
+    fourth = [{"note_id": 200, "date": t0.date() + dt.timedelta(days=20), "note": "sleep 8 h",
+               "received_at": t0 + dt.timedelta(days=20)}]
+    folder = _write_files(spark, [first, second, third, fourth])
+    out = tempfile.mkdtemp(prefix="run-wm-out-", dir="/tmp")
+    query = (
+        S.watermarked_daily_rollup(S.notes_stream(spark, folder, "notes-*.parquet", max_files=1), "2 days")
+        .writeStream.outputMode("append").format("parquet").option("path", f"{out}/rows")
+        .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    got = {r["date"]: r["sleep_hours"] for r in spark.read.parquet(f"{out}/rows").collect()}
+    days = [t0.date() + dt.timedelta(days=n) for n in range(21)]
+    assert got[days[1]] == 7.0
+    assert got[days[9]] == 5.0
+    assert days[20] not in got
+    assert set(got) == set(days[:10])
