@@ -112,6 +112,24 @@ ALCOHOL_KEYWORDS = "เบียร์|ไวน์|เหล้า|alcohol|beer
 ALCOHOL_UNITS = "แก้ว|ดริ๊งค์|drinks?"
 JUNK_CUES = "ฟาสต์ฟู้ด|ของทอด|ของหวาน|ขนม|junk|soda|โซดาหวาน"
 
+# The built-in patterns in rule order, exactly as they are matched: sleep,
+# steps, exercise, coffee, water in litres, water in ml, screen time in
+# hours, screen time in minutes, alcohol, junk food. BUILTIN_RULES below
+# holds the same patterns split into keyword, number and unit groups so that
+# extra terms can be added to a group.
+BUILTIN_PATTERN_TEXT = (
+    r"(นอน|หลับ|sleep)\s*(\d+(\.\d+)?)\s*(ชม\.|ชั่วโมง|h|hr|hrs?)",
+    r"(เดิน|ก้าว|steps?)\s*(\d{3,6})",
+    r"(วิ่ง|ออกกำลังกาย|exercise|workout|ปั่น|โยคะ|วิดพื้น)\D*(\d+)\s*(นาที|mins?|m)",
+    r"(กาแฟ|coffee|เอสเปรสโซ่|ลาเต้)\D*(\d+)\s*(แก้ว|cups?)",
+    r"(น้ำ|water)\D*(\d+(\.\d+)?)\s*(l)",
+    r"(น้ำ|water)\D*(\d+)\s*(ml)",
+    r"(จอ|มือถือ|หน้าจอ|screen)\D*(\d+(\.\d+)?)\s*(ชม\.|ชั่วโมง|h|hr)",
+    r"(จอ|มือถือ|หน้าจอ|screen)\D*(\d+)\s*(นาที|mins?|m)",
+    r"(เบียร์|ไวน์|เหล้า|alcohol|beer|wine)\D*(\d+)\s*(แก้ว|ดริ๊งค์|drinks?)",
+    r"(ฟาสต์ฟู้ด|ของทอด|ของหวาน|ขนม|junk|soda|โซดาหวาน)",
+)
+
 BUILTIN_RULES = RuleSet(
     metrics=(
         Metric("sleep_hours", (Pattern(SLEEP_KEYWORDS, TIGHT, DECIMAL, SLEEP_UNITS),), "last"),

@@ -111,3 +111,9 @@ def test_sample_week_daily_values(spark, keep_marks, expected):
     rows = daily_values(log, keep_marks=keep_marks).orderBy("date").collect()
     got = [tuple(r[c] for c in COLS) for r in rows]
     assert got == [tuple(float(v) if i < 7 else v for i, v in enumerate(e)) for e in expected]
+
+
+def test_rule_components_rebuild_the_stated_patterns():
+    from daylog.functions.rules import BUILTIN_PATTERN_TEXT, BUILTIN_RULES, all_regexes
+
+    assert tuple(all_regexes(BUILTIN_RULES)) == BUILTIN_PATTERN_TEXT
