@@ -327,7 +327,7 @@ def choose_task(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.encode_labels(M.training_set(_labelled(spark, tables_dir), "mood"), "mood")
+    return M.encode_labels(M.training_set(_labelled(spark, tables_dir), "wellbeing"), "wellbeing")
 
 
 def label_metric_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
