@@ -385,19 +385,17 @@ def stream_note_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _stream(spark, tables_dir, "stream_daily_rollup", ("rollup",))
-    return S.read_output(spark, paths.rollup, "user_id", D.DAILY_COLUMNS)
+    return S.read_output(spark, paths.rollup, D.DAILY_COLUMNS)
 
 
 def stream_feature_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _stream(spark, tables_dir, "stream_feature_refresh", ("features",))
-    return S.read_output(spark, paths.features, "user_id", D.FEATURE_COLUMNS)
+    return S.read_output(spark, paths.features, D.FEATURE_COLUMNS)
 
 
 def stream_short_sleep_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _stream(spark, tables_dir, "stream_short_sleep_alerts", ("alerts",))
-    return S.read_output(
-        spark, paths.alerts, "user_id", ("user_id", "date", "prev_date", "sleep_hours", "prev_sleep_hours")
-    )
+    return S.read_output(spark, paths.alerts, ("user_id", "date", "prev_date", "sleep_hours", "prev_sleep_hours"))
 
 
 def watermarked_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:

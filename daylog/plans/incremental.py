@@ -4,10 +4,11 @@ Windows count logged days, so a new, edited or deleted note for an old day
 changes that person's later rows too. The refresh therefore recomputes the
 whole history of every affected person, and only theirs: the people with a
 log row received after the last processed arrival time, plus the previous
-authors of the same notes. Their rows are replaced bucket by bucket (see
-:mod:`daylog.plans.tables`); everybody else's rows keep their values. The
-arrival time processed is recorded beside the table for the next run, and a
-second run with the same inputs changes nothing.
+authors of the same notes. Their new rows are written as a new version of
+the table (see :mod:`daylog.plans.versioned`); everybody else's rows and
+files stay untouched. The arrival time processed is recorded beside the
+table for the next run, and a second run with the same inputs rewrites the
+same version, which changes nothing.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylog.operators.daily import DEFAULT_CONFIG, FEATURE_COLUMNS, FeatureConfig, daily_features
-from daylog.plans import tables as TB
+from daylog.plans import versioned as V
+from daylog.plans.tables import exists
 
 
 def progress_path(features_path: str) -> str:
@@ -26,10 +28,10 @@ def progress_path(features_path: str) -> str:
 
 
 def write_features_table(spark: SparkSession, log: DataFrame, features_path: str, processed_until, config=DEFAULT_CONFIG):
-    """Full build of the stored table from ``log``, recording the arrival
-    time it covers."""
-    feats = daily_features(log, config).withColumn("bucket", TB.bucket_of("user_id", TB.DEFAULT_BUCKETS))
-    feats.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(features_path)
+    """Full build of the stored table from ``log`` (version 0), recording the
+    arrival time it covers."""
+    feats = daily_features(log, config).checkpoint()
+    V.write_snapshot(spark, features_path, feats.select("user_id"), feats, 0)
     _record_progress(spark, features_path, processed_until)
 
 
@@ -60,14 +62,37 @@ def refresh_features(
     latest = log.agg(F.max("received_at")).first()[0]
     users = affected_users(log, since).checkpoint()
     fresh = daily_features(log.join(users, "user_id", "left_semi"), config)
-    TB.replace_keys(spark, features_path, "user_id", users, fresh)
+    # A rerun with the same inputs rewrites the same version.
+    version = _version_for(spark, features_path, since)
+    V.write_snapshot(spark, features_path, users, fresh, version)
+    _record_version(spark, features_path, since, version)
     if latest is not None and (since is None or latest > since):
         _record_progress(spark, features_path, latest)
     return read_features(spark, features_path)
 
 
 def read_features(spark: SparkSession, features_path: str) -> DataFrame:
-    return TB.read_maintained(spark, features_path, "user_id").select(*FEATURE_COLUMNS)
+    return V.read_snapshot(spark, features_path).select(*FEATURE_COLUMNS)
+
+
+def _versions_path(features_path: str) -> str:
+    return f"{features_path.rstrip('/')}_versions"
+
+
+def _version_for(spark: SparkSession, features_path: str, since) -> int:
+    """The version a refresh from ``since`` writes: the one an earlier run
+    from the same point used, else the next free one."""
+    if exists(spark, _versions_path(features_path)):
+        done = spark.read.parquet(_versions_path(features_path)).where(F.col("since") == F.lit(since)).collect()
+        if done:
+            return int(done[0]["version"])
+    return V.next_version(spark, features_path)
+
+
+def _record_version(spark: SparkSession, features_path: str, since, version: int) -> None:
+    spark.createDataFrame([(since, version)], "since timestamp, version int").write.mode("append").parquet(
+        _versions_path(features_path)
+    )
 
 
 

@@ -1,26 +1,13 @@
-"""Tables kept up to date in place: hash-bucketed Parquet with per-bucket
-replacement.
-
-A maintained table is stored partitioned by ``bucket = pmod(xxhash64(key),
-n_buckets)``. An update reads only the buckets it touches (partition
-pruning on the bucket column), merges the change into them, cuts the lineage
-with a reliable ``checkpoint()`` (the write replaces files the plan reads)
-and writes them back with dynamic partition overwrite, so untouched buckets
-are never rewritten. A bucket left without rows keeps one placeholder row
-(NULL key) so the overwrite still replaces it; readers drop placeholders.
-"""
+"""Small helpers for stored tables: hash buckets and existence checks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-
 
 def bucket_of(key: str, n_buckets: int) -> Column:
+    """Hash bucket of a key column: pmod(xxhash64(key), n_buckets)."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
 
 
@@ -30,77 +17,3 @@ def exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def read_maintained(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """The table's rows without placeholders and without the bucket column."""
-    return spark.read.parquet(path).where(F.col(key).isNotNull()).drop("bucket")
-
-
-def _placeholders(like: DataFrame, buckets: DataFrame, key: str) -> DataFrame:
-    cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema.fields if f.name != "bucket"]
-    return buckets.select(*cols, "bucket")
-
-
-def replace_buckets(
-    spark: SparkSession,
-    path: str,
-    key: str,
-    changed: DataFrame,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-    n_buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Merge ``changed`` rows into the table at ``path`` bucket by bucket.
-
-    ``merge(existing_rows_of_touched_buckets, changed)`` returns the new rows
-    of those buckets (``existing`` is None when the table does not exist yet).
-    Returns the rows written for the touched buckets (checkpointed).
-    """
-    changed = changed.withColumn("bucket", bucket_of(key, n_buckets))
-    # The touched-bucket list has at most n_buckets rows, so broadcasting it
-    # is bounded by the bucket count, not by the data.
-    touched = changed.select("bucket").distinct()
-    if exists(spark, path):
-        existing = spark.read.parquet(path).join(F.broadcast(touched), "bucket", "left_semi")
-        existing = existing.where(F.col(key).isNotNull())
-        merged = merge(existing.drop("bucket"), changed.drop("bucket"))
-    else:
-        merged = merge(None, changed.drop("bucket"))
-    merged = merged.withColumn("bucket", bucket_of(key, n_buckets))
-    filled = merged.unionByName(_placeholders(merged, touched, key))
-    # One task per bucket writes it, so a bucket is one file per update
-    # instead of one per task; n_buckets should give buckets of about
-    # 128-512 MB.
-    out = filled.repartition("bucket").checkpoint()
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-    return out
-
-
-def replace_keys(
-    spark: SparkSession,
-    path: str,
-    key: str,
-    affected: DataFrame,
-    new_rows: DataFrame,
-    n_buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Replace every row of the ``affected`` keys by ``new_rows`` (which hold
-    only affected keys); keys with no new rows disappear."""
-    keys = affected.select(key).distinct()
-    # Every affected key takes part in the merge, with a marker telling
-    # whether it still has rows.
-    marked = keys.join(new_rows.withColumn("__present", F.lit(True)), key, "left")
-
-    def merge(existing: DataFrame | None, changed: DataFrame) -> DataFrame:
-        fresh = changed.where(F.col("__present")).drop("__present")
-        if existing is None:
-            return fresh
-        kept = existing.join(changed.select(key).distinct(), key, "left_anti")
-        return kept.unionByName(fresh)
-
-    replace_buckets(spark, path, key, marked, merge, n_buckets)

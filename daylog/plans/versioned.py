@@ -1,0 +1,163 @@
+"""Append-only versioned tables for streams and incremental refreshes.
+
+An update never rewrites earlier files. Each micro-batch (or refresh run)
+writes version ``v`` into its own folder ``<path>/version=<v>``, partitioned
+by ``bucket = pmod(xxhash64(user_id), n_buckets)``, so a batch costs work in
+proportion to its own rows and a replayed batch overwrites exactly its own
+folder (idempotent).
+
+Two kinds of table are kept this way:
+
+* **note logs** hold folded log rows (highest revision per note within the
+  version). Reading folds all versions by note_id again. When a note's
+  author changes, a tombstone (``moved``) is written under the other author
+  at the winning revision, so folding just one person's rows is also exact,
+  and a recompute reads only the buckets of the people it needs (partition
+  pruning on ``bucket``).
+* **keyed snapshots** hold, per version, the complete new rows of every
+  affected person plus one marker row per person; a reader keeps each
+  person's rows of their latest version, so a person whose rows all
+  disappeared keeps only a marker and reads as absent.
+
+Compaction writes the folded or latest rows as version 0 of a new path.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daylog.plans.tables import bucket_of, exists
+from daylog.sources.notes_log import latest_revisions
+
+DEFAULT_BUCKETS = 16
+
+
+def _write_version(df: DataFrame, path: str, version: int, n_buckets: int) -> None:
+    out = df.withColumn("bucket", bucket_of("user_id", n_buckets))
+    (
+        out.repartition("bucket")
+        .write.mode("overwrite")
+        .partitionBy("bucket")
+        .parquet(f"{path.rstrip('/')}/version={version}")
+    )
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
+# --- note logs ------------------------------------------------------------
+
+
+def append_notes(
+    spark: SparkSession,
+    path: str,
+    rows: DataFrame,
+    version: int,
+    columns: list[str],
+    n_buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Add folded note rows as ``version``; returns the affected user_ids.
+
+    ``rows`` are log rows with the given columns (note_id, revision,
+    is_deleted and user_id among them). Affected people are the authors of
+    the incoming rows and the authors of the same notes' current versions.
+    """
+    changed = latest_revisions(rows, columns).select(*columns).withColumn("moved", F.lit(False))
+    if exists(spark, path):
+        earlier = _read(spark, path).where((F.col("version") < version) & ~F.col("moved"))
+        ids = earlier.select("note_id", "revision", "user_id").join(changed.select("note_id"), "note_id", "left_semi")
+        prev = latest_revisions(ids.withColumn("is_deleted", F.lit(False)), ["note_id", "revision", "is_deleted",
+                                                                                "user_id"])
+        prev = prev.select("note_id", F.col("revision").alias("prev_revision"), F.col("user_id").alias("prev_user"))
+    else:
+        prev = None
+    changed = changed.checkpoint()
+    if prev is None:
+        tombstones = None
+        users = changed.select("user_id").distinct()
+    else:
+        both = changed.select("note_id", "revision", "user_id").join(prev, "note_id", "left")
+        win_rev = F.greatest(F.col("revision"), F.coalesce("prev_revision", F.lit(-1)))
+        win_user = F.when(F.col("revision") >= F.coalesce("prev_revision", F.lit(-1)), F.col("user_id")).otherwise(
+            F.col("prev_user")
+        )
+        resolved = both.select("note_id", win_rev.alias("win_rev"), win_user.alias("win_user"), "user_id", "prev_user")
+        losers = resolved.select("note_id", "win_rev", "win_user", F.explode(F.array("user_id", "prev_user")).alias("u"))
+        losers = losers.where(F.col("u").isNotNull() & (F.col("u") != F.col("win_user"))).distinct()
+        tomb_cols = []
+        for c in columns:
+            if c == "note_id":
+                tomb_cols.append(F.col("note_id"))
+            elif c == "revision":
+                tomb_cols.append(F.col("win_rev").alias("revision"))
+            elif c == "is_deleted":
+                tomb_cols.append(F.lit(True).alias("is_deleted"))
+            elif c == "user_id":
+                tomb_cols.append(F.col("u").alias("user_id"))
+            else:
+                tomb_cols.append(F.lit(None).cast(changed.schema[c].dataType).alias(c))
+        tombstones = losers.select(*tomb_cols, F.lit(True).alias("moved"))
+        users = resolved.select(F.explode(F.array("user_id", "prev_user")).alias("user_id")).where(
+            F.col("user_id").isNotNull()
+        ).distinct()
+    out = changed if tombstones is None else changed.unionByName(tombstones)
+    _write_version(out, path, version, n_buckets)
+    return users.checkpoint()
+
+
+def current_notes(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """All notes folded to their highest revision (tombstones of moves left
+    out), deleted notes included with is_deleted true."""
+    rows = _read(spark, path).where(~F.col("moved")).select(*columns)
+    return latest_revisions(rows, columns)
+
+
+def notes_of(spark: SparkSession, path: str, users: DataFrame, columns: list[str], n_buckets: int = DEFAULT_BUCKETS):
+    """The given people's notes folded to their highest revision, reading
+    only their buckets. Moved notes fold to a deleting tombstone."""
+    # At most n_buckets bucket ids reach the driver; as a literal list they
+    # prune the partitions that are read.
+    ids = [r[0] for r in users.select(bucket_of("user_id", n_buckets).alias("b")).distinct().collect()]
+    rows = _read(spark, path).where(F.col("bucket").isin(ids)).join(users, "user_id", "left_semi")
+    return latest_revisions(rows.select(*columns), columns)
+
+
+# --- keyed snapshots ------------------------------------------------------------
+
+
+def write_snapshot(
+    spark: SparkSession,
+    path: str,
+    affected: DataFrame,
+    rows: DataFrame,
+    version: int,
+    n_buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Store the complete rows of the affected people as ``version``."""
+    markers = affected.select("user_id").distinct().withColumn("__marker", F.lit(True))
+    data = rows.withColumn("__marker", F.lit(False))
+    _write_version(data.unionByName(markers, allowMissingColumns=True), path, version, n_buckets)
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Each person's rows of their latest version, markers dropped."""
+    table = _read(spark, path)
+    latest = table.groupBy("user_id").agg(F.max("version").alias("version"))
+    rows = table.join(latest, ["user_id", "version"], "left_semi")
+    return rows.where(~F.col("__marker")).drop("__marker", "version", "bucket")
+
+
+def next_version(spark: SparkSession, path: str) -> int:
+    """One more than the highest version stored (0 for a new table)."""
+    if not exists(spark, path):
+        return 0
+    v = _read(spark, path).agg(F.max("version")).first()[0]
+    return 0 if v is None else int(v) + 1
+
+
+def compact_snapshot(spark: SparkSession, src: str, dst: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write the latest rows of ``src`` as version 0 of a new table ``dst``."""
+    rows = read_snapshot(spark, src)
+    write_snapshot(spark, dst, rows.select("user_id"), rows, 0, n_buckets)

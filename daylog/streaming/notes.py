@@ -5,15 +5,16 @@ micro-batch in ``foreachBatch``. Progress lives in the query's checkpoint,
 and every table update is idempotent, so a batch that is replayed after a
 stop or a lost executor changes nothing the second time:
 
-* the note state (one row per note_id, deleting revisions kept as
-  tombstones so an older revision arriving later cannot revive a note) is
-  merged bucket by bucket with "highest revision wins", which is
-  commutative, associative and idempotent;
-* derived tables (daily rollup, features, alerts) replace all rows of the
-  people whose notes changed in the batch with a recomputation from the note
-  state, so they always equal a full rebuild.
-
-Table layout and per-bucket replacement are in :mod:`daylog.plans.tables`.
+* the note state is an append-only log of folded rows, one version per
+  micro-batch; reading folds it with "highest revision wins", which is
+  commutative, associative and idempotent, so deleting revisions keep a note
+  deleted when an older revision arrives later;
+* derived tables (daily rollup, features, alerts) store, per micro-batch, the
+  complete recomputed rows of the people whose notes changed, read from only
+  those people's buckets of the note state, so they always equal a full
+  rebuild while each batch costs work in proportion to the people it touches.
+
+Table layout and versions are in :mod:`daylog.plans.versioned`.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 from daylog.functions.rules import BUILTIN_RULES, METRIC_NAMES, RuleSet
 from daylog.operators.daily import DEFAULT_CONFIG, FeatureConfig, daily_rollup, features_from_daily, fill_daily_defaults
 from daylog.operators.extract import with_metrics
-from daylog.plans import tables as TB
-from daylog.sources.notes_log import CURRENT_NOTE_COLUMNS, latest_revisions
+from daylog.plans import versioned as V
+from daylog.sources.notes_log import CURRENT_NOTE_COLUMNS
 from daylog.sources.tables import NOTES_LOG_COLUMNS
 
 STATE_COLUMNS = NOTES_LOG_COLUMNS + METRIC_NAMES
@@ -70,41 +71,27 @@ def notes_stream(spark: SparkSession, log_dir: str, file_pattern: str = "notes*.
     return reader.parquet(log_dir)
 
 
-def _fold(existing: DataFrame | None, changed: DataFrame) -> DataFrame:
-    rows = changed if existing is None else existing.unionByName(changed)
-    return latest_revisions(rows, list(STATE_COLUMNS))
+STATE_NUMERIC = ["note_id", "revision", "is_deleted", "user_id", "entry_date", *METRIC_NAMES]
 
 
 def apply_batch_to_state(
-    spark: SparkSession, batch: DataFrame, state_path: str, rules: RuleSet = BUILTIN_RULES
+    spark: SparkSession, batch: DataFrame, state_path: str, batch_id: int, rules: RuleSet = BUILTIN_RULES
 ) -> DataFrame:
-    """Fold one micro-batch of log rows into the note state.
-
-    Returns the distinct user_ids whose notes changed: the authors of the
-    incoming revisions and the previous authors of the same notes.
-    """
+    """Append one micro-batch of log rows (with their metrics) to the note
+    state as version ``batch_id``; returns the affected user_ids."""
     rows = with_metrics(batch, "note", rules, True, keep=list(NOTES_LOG_COLUMNS))
-    changed = latest_revisions(rows, list(STATE_COLUMNS))
-    ids = changed.select("note_id")
-    if TB.exists(spark, state_path):
-        prior = TB.read_maintained(spark, state_path, "note_id").join(ids, "note_id", "left_semi").select("user_id")
-        users = changed.select("user_id").unionByName(prior).distinct().checkpoint()
-    else:
-        users = changed.select("user_id").distinct().checkpoint()
-    TB.replace_buckets(spark, state_path, "note_id", changed, _fold)
-    return users
+    return V.append_notes(spark, state_path, rows, batch_id, list(STATE_COLUMNS))
 
 
 def current_from_state(spark: SparkSession, state_path: str) -> DataFrame:
     """Current live notes held by the note state."""
-    state = TB.read_maintained(spark, state_path, "note_id")
+    state = V.current_notes(spark, state_path, list(STATE_COLUMNS))
     return state.where(~F.col("is_deleted")).select(*CURRENT_NOTE_COLUMNS)
 
 
 def _note_metrics_of(spark: SparkSession, state_path: str, users: DataFrame) -> DataFrame:
-    state = TB.read_maintained(spark, state_path, "note_id")
-    live = state.where(~F.col("is_deleted")).select("note_id", "user_id", "entry_date", *METRIC_NAMES)
-    return live.join(users, "user_id", "left_semi")
+    notes = V.notes_of(spark, state_path, users, STATE_NUMERIC)
+    return notes.where(~F.col("is_deleted")).select("note_id", "user_id", "entry_date", *METRIC_NAMES)
 
 
 def rollup_for(spark: SparkSession, state_path: str, users: DataFrame) -> DataFrame:
@@ -150,15 +137,15 @@ def run_notes_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        users = apply_batch_to_state(spark, batch, paths.note_state)
+        users = apply_batch_to_state(spark, batch, paths.note_state, batch_id)
         if "rollup" in outputs:
-            TB.replace_keys(spark, paths.rollup, "user_id", users, rollup_for(spark, paths.note_state, users))
+            V.write_snapshot(spark, paths.rollup, users, rollup_for(spark, paths.note_state, users), batch_id)
         if "features" in outputs or "alerts" in outputs:
             feats = features_for(spark, paths.note_state, users).checkpoint()
             if "features" in outputs:
-                TB.replace_keys(spark, paths.features, "user_id", users, feats)
+                V.write_snapshot(spark, paths.features, users, feats, batch_id)
             if "alerts" in outputs:
-                TB.replace_keys(spark, paths.alerts, "user_id", users, short_sleep_alerts(feats))
+                V.write_snapshot(spark, paths.alerts, users, short_sleep_alerts(feats), batch_id)
 
     writer = notes_stream(spark, log_dir, file_pattern, max_files).writeStream.foreachBatch(handle).option(
         "checkpointLocation", paths.checkpoint
@@ -170,8 +157,8 @@ def run_notes_stream(
     return query
 
 
-def read_output(spark: SparkSession, path: str, key: str, columns: tuple[str, ...]) -> DataFrame:
-    return TB.read_maintained(spark, path, key).select(*columns)
+def read_output(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
+    return V.read_snapshot(spark, path).select(*columns)
 
 
 def watermarked_daily_rollup(

@@ -54,12 +54,12 @@ def test_note_streams_with_restarts_equal_batch(spark, small_dir):
     current = merge_note_revisions(log)
     assert _rows(S.current_from_state(spark, paths.note_state)) == _rows(current)
     expected_rollup = daily_rollup(current_note_metrics(log))
-    assert _rows(S.read_output(spark, paths.rollup, "user_id", DAILY_COLUMNS)) == _rows(expected_rollup)
+    assert _rows(S.read_output(spark, paths.rollup, DAILY_COLUMNS)) == _rows(expected_rollup)
     expected_features = daily_features(log)
-    assert _rows(S.read_output(spark, paths.features, "user_id", FEATURE_COLUMNS)) == _rows(expected_features)
+    assert _rows(S.read_output(spark, paths.features, FEATURE_COLUMNS)) == _rows(expected_features)
     alerts = S.short_sleep_alerts(expected_features)
     cols = ("user_id", "date", "prev_date", "sleep_hours", "prev_sleep_hours")
-    assert _rows(S.read_output(spark, paths.alerts, "user_id", cols)) == _rows(alerts, cols)
+    assert _rows(S.read_output(spark, paths.alerts, cols)) == _rows(alerts, cols)
 
 
 def test_upload_stream_imports_each_file_once(spark, small_dir):
