@@ -124,6 +124,15 @@ def notes_of(spark: SparkSession, path: str, users: DataFrame, columns: list[str
     return latest_revisions(rows.select(*columns), columns)
 
 
+def compact_notes(spark: SparkSession, src: str, dst: str, columns: list[str], n_buckets: int = DEFAULT_BUCKETS):
+    """Write every note's highest revision (deletions kept, so an older
+    revision arriving later still cannot revive a note) as version 0 of a new
+    log ``dst``. Each note then has one row under its current author, so the
+    move tombstones are no longer needed."""
+    folded = current_notes(spark, src, columns).select(*columns).withColumn("moved", F.lit(False))
+    _write_version(folded, dst, 0, n_buckets)
+
+
 # --- keyed snapshots ------------------------------------------------------------
 
 

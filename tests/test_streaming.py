@@ -57,6 +57,17 @@ def test_note_streams_with_restarts_equal_batch(spark, small_dir):
     assert _rows(S.read_output(spark, paths.rollup, DAILY_COLUMNS)) == _rows(expected_rollup)
     expected_features = daily_features(log)
     assert _rows(S.read_output(spark, paths.features, FEATURE_COLUMNS)) == _rows(expected_features)
+    # Compacting the note log keeps both the global and the per-person view.
+    from daylog.plans import versioned as V
+
+    compacted = tempfile.mkdtemp(prefix="run-compact-", dir="/tmp") + "/notes"
+    V.compact_notes(spark, paths.note_state, compacted, list(S.STATE_COLUMNS))
+    assert _rows(S.current_from_state(spark, compacted)) == _rows(current)
+    users = current.select("user_id").distinct()
+    live = [F.col("is_deleted") == F.lit(False)]
+    assert _rows(V.notes_of(spark, compacted, users, S.STATE_NUMERIC).where(*live)) == _rows(
+        V.notes_of(spark, paths.note_state, users, S.STATE_NUMERIC).where(*live)
+    )
     alerts = S.short_sleep_alerts(expected_features)
     cols = ("user_id", "date", "prev_date", "sleep_hours", "prev_sleep_hours")
     assert _rows(S.read_output(spark, paths.alerts, cols)) == _rows(alerts, cols)
