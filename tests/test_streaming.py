@@ -143,3 +143,27 @@ def test_watermarked_rollup_drops_late_notes(spark):
     assert got[days[9]] == 5.0
     assert days[20] not in got
     assert set(got) == set(days[:10])
+
+
+def test_notes_moving_between_accounts(spark):
+    d1 = dt.date(2025, 5, 1)
+    t = dt.datetime(2025, 5, 2, 9)
+    batches = [
+        [{"note_id": 1, "revision": 1, "user_id": 10, "date": d1, "note": "sleep 5 h", "received_at": t},
+         {"note_id": 2, "revision": 1, "user_id": 10, "date": d1, "note": "steps 4000", "received_at": t}],
+        # Note 1 is edited under another account.
+        [{"note_id": 1, "revision": 3, "user_id": 20, "date": d1, "note": "sleep 8 h", "received_at": t}],
+        # An older revision by a third account arrives late and must lose.
+        [{"note_id": 1, "revision": 2, "user_id": 30, "date": d1, "note": "sleep 1 h", "received_at": t}],
+        # Note 2 is deleted.
+        [{"note_id": 2, "revision": 2, "user_id": 10, "date": None, "note": None, "is_deleted": True,
+          "received_at": t}],
+    ]
+    folder = _write_files(spark, batches)
+    paths = S.StreamPaths(tempfile.mkdtemp(prefix="run-move-", dir="/tmp"))
+    S.run_notes_stream(spark, folder, paths, ("rollup", "features"), file_pattern="notes-*.parquet", max_files=1)
+    log = spark.read.parquet(*[f"{folder}/notes-{i:03d}.parquet" for i in range(1, 5)])
+    assert _rows(S.read_output(spark, paths.rollup, DAILY_COLUMNS)) == _rows(daily_rollup(current_note_metrics(log)))
+    assert _rows(S.read_output(spark, paths.features, FEATURE_COLUMNS)) == _rows(daily_features(log))
+    got = {(r["user_id"], r["sleep_hours"]) for r in S.read_output(spark, paths.rollup, DAILY_COLUMNS).collect()}
+    assert got == {(20, 8.0)}
