@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylog.operators.daily import FEATURE_COLUMNS
+from daylog.sources.notes_log import log_from_table
 
 FEATURES_DDL = (
     "user_id bigint, date date, sleep_hours double, steps double, exercise_min double, coffee_cups double, "
@@ -21,23 +22,20 @@ FEATURES_DDL = (
 def read_notes_csv(spark: SparkSession, path: str, user_id: int | None = None) -> DataFrame:
     """A notes CSV (``date,note[,wellbeing]`` with a header, quoted fields,
     CRLF or LF) as log rows for the pipeline. Dates must be ISO; a file
-    without a person column gets ``user_id`` (default 0)."""
+    without a person column is one person (``user_id``, default 0)."""
     raw = spark.read.csv(path, header=True, multiLine=True, escape='"', encoding="UTF-8")
     cols = {c.strip().lower(): c for c in raw.columns}
-    wellbeing = F.col(cols["wellbeing"]).try_cast("double") if "wellbeing" in cols else F.lit(None).cast("double")
-    uid = F.col(cols["user_id"]).cast("long") if "user_id" in cols else F.lit(user_id or 0).cast("long")
-    return raw.select(
-        F.monotonically_increasing_id().alias("note_id"),
-        F.lit(1).alias("revision"),
-        uid.alias("user_id"),
-        F.to_date(F.trim(F.col(cols["date"])), "yyyy-MM-dd").alias("entry_date"),
+    table = raw.select(
+        F.col(cols["date"]).alias("date"),
         F.col(cols["note"]).alias("note"),
-        wellbeing.alias("wellbeing"),
-        F.lit(None).cast("string").alias("mood"),
-        F.lit("csv").alias("source"),
-        F.current_timestamp().alias("logged_at"),
-        F.current_timestamp().alias("received_at"),
-        F.lit(False).alias("is_deleted"),
+        *([F.col(cols["wellbeing"]).try_cast("double").alias("wellbeing")] if "wellbeing" in cols else []),
+        *([F.col(cols["user_id"]).alias("user_id")] if "user_id" in cols else []),
+    )
+    return log_from_table(
+        table,
+        user_col="user_id" if "user_id" in cols else None,
+        label_col="wellbeing" if "wellbeing" in cols else None,
+        default_user=user_id or 0,
     )
 
 

@@ -102,3 +102,47 @@ MERGE_NOTE_REVISIONS_SQL = f"WITH {CURRENT_NOTES_CTE}\nSELECT * FROM current_not
 PREPARE_NOTES_SQL = f"""WITH {CURRENT_NOTES_CTE}
 SELECT note_id, user_id, entry_date AS date, note, wellbeing, mood
 FROM current_notes WHERE entry_date IS NOT NULL"""
+
+
+def log_from_table(
+    table: DataFrame,
+    date_col: str = "date",
+    note_col: str = "note",
+    user_col: str | None = None,
+    label_col: str | None = None,
+    default_user: int = 0,
+) -> DataFrame:
+    """Any table of dated notes as a notes log the pipeline accepts.
+
+    Dates are cut to the day (timestamps) or parsed as ISO ``yyyy-MM-dd``
+    text; with ANSI mode a malformed date raises, and a missing one becomes
+    NULL (dropped by the daily jobs). Each row becomes revision 1 of its own
+    note; a table without a person column is one person (``default_user``).
+    A numeric label fills ``wellbeing``, a text label ``mood``.
+    """
+    dtype = table.schema[date_col].dataType
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        day = F.to_date(F.col(date_col))
+    else:
+        text = F.nullif(F.trim(F.col(date_col).cast("string")), F.lit(""))
+        day = F.to_date(text, "yyyy-MM-dd")
+    if label_col is None:
+        wellbeing, mood = F.lit(None).cast("double"), F.lit(None).cast("string")
+    elif isinstance(table.schema[label_col].dataType, T.NumericType):
+        wellbeing, mood = F.col(label_col).cast("double"), F.lit(None).cast("string")
+    else:
+        wellbeing, mood = F.lit(None).cast("double"), F.col(label_col).cast("string")
+    user = F.col(user_col).cast("long") if user_col else F.lit(default_user).cast("long")
+    return table.select(
+        F.monotonically_increasing_id().alias("note_id"),
+        F.lit(1).alias("revision"),
+        user.alias("user_id"),
+        day.alias("entry_date"),
+        F.col(note_col).cast("string").alias("note"),
+        wellbeing.alias("wellbeing"),
+        mood.alias("mood"),
+        F.lit("import").alias("source"),
+        F.current_timestamp().alias("logged_at"),
+        F.current_timestamp().alias("received_at"),
+        F.lit(False).alias("is_deleted"),
+    )

@@ -67,3 +67,23 @@ def test_main_plans_stay_in_the_jvm_and_partitioned(spark, small_dir):
     for b in hashed:
         inputs = next(line for line in b.split("\n") if line.startswith("Input"))
         assert " note#" not in inputs and "[note#" not in inputs
+
+
+def test_log_from_any_table(spark):
+    import datetime as dt
+
+    import pytest
+
+    from daylog.sources.notes_log import log_from_table
+
+    table = spark.createDataFrame(
+        [(7, dt.datetime(2025, 1, 1, 23, 30), "sleep 6 h", "good"), (7, None, "sleep 9 h", None)],
+        "person long, at timestamp, text string, feeling string",
+    )
+    log = log_from_table(table, date_col="at", note_col="text", user_col="person", label_col="feeling")
+    rows = daily_features(log).collect()
+    assert [(r["user_id"], str(r["date"]), r["sleep_hours"]) for r in rows] == [(7, "2025-01-01", 6.0)]
+    assert sorted(r["mood"] or "" for r in log.collect()) == ["", "good"]
+    bad = spark.createDataFrame([("2025-13-45", "x")], "date string, note string")
+    with pytest.raises(Exception):
+        log_from_table(bad).collect()
