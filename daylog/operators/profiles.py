@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daylog.operators.daily import DAILY_CTES, ROLLED_METRICS
+from daylog.operators.model import DAILY_LABELS_CTE
 
 
 def weekly_rollup(daily_filled: DataFrame) -> DataFrame:
@@ -219,3 +220,12 @@ def weekly_mood_mix(labels: DataFrame) -> DataFrame:
     )
     rated = F.col("good_days") + F.col("ok_days") + F.col("bad_days")
     return counted.where(rated > 0).select("*", (F.col("good_days") / rated).alias("good_share"))
+
+WEEKLY_MOOD_MIX_SQL = f"""WITH {DAILY_CTES}, {DAILY_LABELS_CTE}
+SELECT *, good_days / (good_days + ok_days + bad_days) AS good_share FROM (
+  SELECT user_id, CAST(date_trunc('week', date) AS DATE) AS week_start,
+    CAST(count(*) FILTER (WHERE lower(trim(mood, ' ')) = 'good') AS INTEGER) AS good_days,
+    CAST(count(*) FILTER (WHERE lower(trim(mood, ' ')) = 'ok') AS INTEGER) AS ok_days,
+    CAST(count(*) FILTER (WHERE lower(trim(mood, ' ')) = 'bad') AS INTEGER) AS bad_days
+  FROM daily_labels WHERE mood IS NOT NULL GROUP BY 1, 2
+) WHERE good_days + ok_days + bad_days > 0"""
