@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from daylog.plans.tables import bucket_of, exists
 from daylog.sources.notes_log import latest_revisions
@@ -73,7 +74,9 @@ def append_notes(
         prev = prev.select("note_id", F.col("revision").alias("prev_revision"), F.col("user_id").alias("prev_user"))
     else:
         prev = None
-    changed = changed.checkpoint()
+    # Used for the write and for the affected people: kept in memory (the
+    # lineage is one micro-batch, so a lost block is simply recomputed).
+    changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
     if prev is None:
         tombstones = None
         users = changed.select("user_id").distinct()
@@ -104,7 +107,12 @@ def append_notes(
         ).distinct()
     out = changed if tombstones is None else changed.unionByName(tombstones)
     _write_version(out, path, version, n_buckets)
-    return users.checkpoint()
+    # Earlier versions are read with version < this one, so recomputing the
+    # affected people after the write gives the same answer.
+    users = users.persist(StorageLevel.MEMORY_AND_DISK)
+    users.count()
+    changed.unpersist()
+    return users
 
 
 def current_notes(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -23,13 +23,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from daylog.functions.rules import BUILTIN_RULES, METRIC_NAMES, RuleSet
 from daylog.operators.daily import DEFAULT_CONFIG, FeatureConfig, daily_rollup, features_from_daily, fill_daily_defaults
 from daylog.operators.extract import with_metrics
 from daylog.plans import versioned as V
 from daylog.sources.notes_log import CURRENT_NOTE_COLUMNS
-from daylog.sources.tables import NOTES_LOG_COLUMNS
+from daylog.sources.tables import NOTES_LOG_COLUMNS, spread_scan
 
 STATE_COLUMNS = NOTES_LOG_COLUMNS + METRIC_NAMES
 
@@ -79,7 +80,7 @@ def apply_batch_to_state(
 ) -> DataFrame:
     """Append one micro-batch of log rows (with their metrics) to the note
     state as version ``batch_id``; returns the affected user_ids."""
-    rows = with_metrics(batch, "note", rules, True, keep=list(NOTES_LOG_COLUMNS))
+    rows = with_metrics(spread_scan(batch), "note", rules, True, keep=list(NOTES_LOG_COLUMNS))
     return V.append_notes(spark, state_path, rows, batch_id, list(STATE_COLUMNS))
 
 
@@ -141,11 +142,13 @@ def run_notes_stream(
         if "rollup" in outputs:
             V.write_snapshot(spark, paths.rollup, users, rollup_for(spark, paths.note_state, users), batch_id)
         if "features" in outputs or "alerts" in outputs:
-            feats = features_for(spark, paths.note_state, users).checkpoint()
+            feats = features_for(spark, paths.note_state, users).persist(StorageLevel.MEMORY_AND_DISK)
             if "features" in outputs:
                 V.write_snapshot(spark, paths.features, users, feats, batch_id)
             if "alerts" in outputs:
                 V.write_snapshot(spark, paths.alerts, users, short_sleep_alerts(feats), batch_id)
+            feats.unpersist()
+        users.unpersist()
 
     writer = notes_stream(spark, log_dir, file_pattern, max_files).writeStream.foreachBatch(handle).option(
         "checkpointLocation", paths.checkpoint

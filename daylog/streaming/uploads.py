@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+from daylog.sources.tables import spread_scan
 from daylog.sources.uploads import IMPORT_COLUMNS, REJECT_COLUMNS, import_csv_uploads, upload_rejects
 
 
@@ -27,7 +28,7 @@ def run_upload_import(
     spark: SparkSession, uploads_dir: str, out_dir: str, file_pattern: str = "uploads*.parquet", max_files=None
 ):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.persist()
+        files = spread_scan(batch).persist()
         import_csv_uploads(files).write.mode("overwrite").parquet(f"{out_dir}/accepted/batch={batch_id}")
         upload_rejects(files).write.mode("overwrite").parquet(f"{out_dir}/rejected/batch={batch_id}")
         files.unpersist()
