@@ -238,7 +238,8 @@ def unparsed_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.orphan_notes(Q.current_ids(read_notes(spark, tables_dir)), read_members(spark, tables_dir))
+    log = read_notes(spark, tables_dir)
+    return Q.orphan_notes(Q.current_ids(log), read_members(spark, tables_dir), authors=log)
 
 
 def revision_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -171,16 +171,20 @@ def unparsed_notes(current: DataFrame, rules: RuleSet = BUILTIN_RULES) -> DataFr
     return texts.where(~any_found).select("note_id", "user_id", "entry_date", "note")
 
 
-def orphan_notes(current_ids: DataFrame, members: DataFrame) -> DataFrame:
+def orphan_notes(current_ids: DataFrame, members: DataFrame, authors: DataFrame | None = None) -> DataFrame:
     """Current notes whose account is missing from the member registry.
 
-    The registry is compared with the distinct authors first (one row per
-    account, however many notes it wrote), and only the orphaned accounts
-    are joined back to the notes; the planner broadcasts a side only when
-    its measured size allows, and splits skewed partitions otherwise.
+    The registry is compared with distinct accounts first (one row per
+    account, however many notes it wrote), and only orphaned accounts are
+    joined back to the notes. ``authors`` may be any superset of the
+    accounts of the current notes, such as the user_ids of the whole log,
+    which avoids folding the log a second time. The planner broadcasts a
+    side only when its measured size allows, and splits skewed partitions
+    otherwise.
     """
-    authors = current_ids.select("user_id").distinct()
-    orphans = authors.join(members.select("user_id"), "user_id", "left_anti")
+    source = authors if authors is not None else current_ids
+    accounts = source.select("user_id").distinct()
+    orphans = accounts.join(members.select("user_id"), "user_id", "left_anti")
     return current_ids.join(orphans, "user_id", "left_semi").select("note_id", "user_id", "entry_date", "received_at")
 
 
