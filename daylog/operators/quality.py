@@ -91,12 +91,13 @@ def future_date(entry_date: str = "entry_date", received_at: str = "received_at"
 def notes_quality_report(log: DataFrame) -> DataFrame:
     """Per source: log rows, distinct rows, deleted notes and defects of the
     current notes (missing or blank text, missing or future dates)."""
-    per_source_rows = log.groupBy("source").agg(F.count(F.lit(1)).alias("log_rows"))
-    distinct_rows = (
+    # Rows sharing (note_id, revision) are copies, so one aggregation per
+    # (note_id, revision, source) yields both the row and the distinct counts.
+    per_source_rows = (
         log.groupBy("note_id", "revision", "source")
-        .agg(F.lit(1).alias("one"))
+        .agg(F.count(F.lit(1)).alias("copies"))
         .groupBy("source")
-        .agg(F.count(F.lit(1)).alias("distinct_rows"))
+        .agg(F.sum("copies").alias("log_rows"), F.count(F.lit(1)).alias("distinct_rows"))
     )
     flagged = log.select(
         "note_id",
@@ -122,7 +123,7 @@ def notes_quality_report(log: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_deleted") & F.col("null_entry_date")).alias("null_entry_date"),
         F.count_if(~F.col("is_deleted") & F.col("future_entry_date")).alias("future_entry_date"),
     )
-    out = per_source_rows.join(distinct_rows, "source", "left").join(per_note, "source", "left")
+    out = per_source_rows.join(per_note, "source", "left")
     counts = ["deleted_notes", "current_notes", "null_note", "blank_note", "null_entry_date", "future_entry_date"]
     return out.select(
         "source",
