@@ -73,35 +73,35 @@ def extract_metrics_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_sleep_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_one(_current(spark, tables_dir), "sleep_hours")
+    return X.extract_sleep_hours(_current(spark, tables_dir))
 
 
 def extract_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_one(_current(spark, tables_dir), "steps")
+    return X.extract_steps(_current(spark, tables_dir))
 
 
 def extract_exercise_min(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_one(_current(spark, tables_dir), "exercise_min")
+    return X.extract_exercise_min(_current(spark, tables_dir))
 
 
 def extract_coffee_cups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_one(_current(spark, tables_dir), "coffee_cups")
+    return X.extract_coffee_cups(_current(spark, tables_dir))
 
 
 def extract_water_ml(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_one(_current(spark, tables_dir), "water_ml")
+    return X.extract_water_ml(_current(spark, tables_dir))
 
 
 def extract_screen_time_min(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_one(_current(spark, tables_dir), "screen_time_min")
+    return X.extract_screen_time_min(_current(spark, tables_dir))
 
 
 def extract_alcohol_units(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_one(_current(spark, tables_dir), "alcohol_units")
+    return X.extract_alcohol_units(_current(spark, tables_dir))
 
 
 def extract_junk_food(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_one(_current(spark, tables_dir), "junk_food")
+    return X.extract_junk_food(_current(spark, tables_dir))
 
 
 # --- daily table -----------------------------------------------------------
@@ -167,47 +167,47 @@ def rule_fire_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def highlight_exercise_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.rule(_features(spark, tables_dir), "exercise_streak")
+    return I.highlight_exercise_streak(_features(spark, tables_dir))
 
 
 def highlight_good_sleep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.rule(_features(spark, tables_dir), "good_sleep")
+    return I.highlight_good_sleep(_features(spark, tables_dir))
 
 
 def highlight_low_caffeine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.rule(_features(spark, tables_dir), "low_caffeine")
+    return I.highlight_low_caffeine(_features(spark, tables_dir))
 
 
 def warn_short_sleep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.rule(_features(spark, tables_dir), "short_sleep")
+    return I.warn_short_sleep(_features(spark, tables_dir))
 
 
 def warn_low_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.rule(_features(spark, tables_dir), "low_activity")
+    return I.warn_low_activity(_features(spark, tables_dir))
 
 
 def warn_caffeine_spike(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.rule(_features(spark, tables_dir), "caffeine_spike")
+    return I.warn_caffeine_spike(_features(spark, tables_dir))
 
 
 def warn_low_water(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.rule(_features(spark, tables_dir), "low_water")
+    return I.warn_low_water(_features(spark, tables_dir))
 
 
 def tip_sleep_more(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.rule(_features(spark, tables_dir), "sleep_more")
+    return I.tip_sleep_more(_features(spark, tables_dir))
 
 
 def tip_walk_more(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.rule(_features(spark, tables_dir), "walk_more")
+    return I.tip_walk_more(_features(spark, tables_dir))
 
 
 def tip_exercise_more(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.rule(_features(spark, tables_dir), "exercise_more")
+    return I.tip_exercise_more(_features(spark, tables_dir))
 
 
 def tip_drink_more(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.rule(_features(spark, tables_dir), "drink_more")
+    return I.tip_drink_more(_features(spark, tables_dir))
 
 
 # --- audits of the log and the rules ----------------------------------------

@@ -167,3 +167,46 @@ EXTRACT_WATER_ML_SQL = _one_metric_sql("water_ml")
 EXTRACT_SCREEN_TIME_MIN_SQL = _one_metric_sql("screen_time_min")
 EXTRACT_ALCOHOL_UNITS_SQL = _one_metric_sql("alcohol_units")
 EXTRACT_JUNK_FOOD_SQL = _one_metric_sql("junk_food")
+
+
+# --- one function per metric ------------------------------------------------------
+
+
+def extract_sleep_hours(current: DataFrame, keep_marks: bool = True) -> DataFrame:
+    """Hours slept: the last sleep duration in the note (NULL if none)."""
+    return extract_one(current, "sleep_hours", keep_marks)
+
+
+def extract_steps(current: DataFrame, keep_marks: bool = True) -> DataFrame:
+    """Steps: the last 3-6 digit count after a step keyword (NULL if none)."""
+    return extract_one(current, "steps", keep_marks)
+
+
+def extract_exercise_min(current: DataFrame, keep_marks: bool = True) -> DataFrame:
+    """Exercise minutes: the last duration mentioned, not the total."""
+    return extract_one(current, "exercise_min", keep_marks)
+
+
+def extract_coffee_cups(current: DataFrame, keep_marks: bool = True) -> DataFrame:
+    """Cups of coffee, summed over all mentions (0 if none)."""
+    return extract_one(current, "coffee_cups", keep_marks)
+
+
+def extract_water_ml(current: DataFrame, keep_marks: bool = True) -> DataFrame:
+    """Water in ml: a litre mention wins over any ml mention."""
+    return extract_one(current, "water_ml", keep_marks)
+
+
+def extract_screen_time_min(current: DataFrame, keep_marks: bool = True) -> DataFrame:
+    """Screen minutes: an hour mention wins over any minute mention."""
+    return extract_one(current, "screen_time_min", keep_marks)
+
+
+def extract_alcohol_units(current: DataFrame, keep_marks: bool = True) -> DataFrame:
+    """Alcoholic drinks, summed over all mentions (0 if none)."""
+    return extract_one(current, "alcohol_units", keep_marks)
+
+
+def extract_junk_food(current: DataFrame, keep_marks: bool = True) -> DataFrame:
+    """1 when any junk-food cue word occurs, else 0."""
+    return extract_one(current, "junk_food", keep_marks)
