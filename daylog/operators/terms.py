@@ -38,7 +38,9 @@ def candidate_terms(current: DataFrame, rules: RuleSet = BUILTIN_RULES, min_note
     numbers no rule captured, most frequent first."""
     masked = normalize_text("note", True)
     for rx in all_regexes(rules):
-        masked = F.regexp_replace(masked, F.lit(rx), F.lit(" "))
+        # A match that ends inside a word ("h" of "hours") takes the rest of
+        # the word with it, so no fragment is reported as a new term.
+        masked = F.regexp_replace(masked, F.lit(f"(?:{rx})[\\p{{L}}\\p{{M}}]*"), F.lit(" "))
     texts = current.select("note_id", "user_id", masked.alias("rest"))
     words = texts.select(
         "note_id",
@@ -57,7 +59,9 @@ def candidate_terms(current: DataFrame, rules: RuleSet = BUILTIN_RULES, min_note
     is_known = F.when(F.col("role") == "keyword", F.regexp_like("term", F.lit(f"^(?:{known_kw})$"))).otherwise(
         F.regexp_like("term", F.lit(f"^(?:{known_unit})$"))
     )
-    per_note = words.where(~is_known).groupBy("role", "term", "note_id").agg(F.first("user_id").alias("user_id"))
+    # One-letter words are too ambiguous to suggest.
+    useful = ~is_known & (F.length(F.regexp_replace("term", F.lit("\\."), F.lit(""))) > 1)
+    per_note = words.where(useful).groupBy("role", "term", "note_id").agg(F.first("user_id").alias("user_id"))
     return (
         per_note.groupBy("role", "term")
         .agg(
