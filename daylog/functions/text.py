@@ -45,8 +45,8 @@ def normalize_text(note: Column | str, keep_marks: bool = True) -> Column:
     """Cleaned note text; NULL becomes ''.
 
     ``keep_marks=False`` also turns the Thai vowel and tone marks into
-    spaces, which reproduces the original single-user script exactly (and
-    stops Thai keywords that contain those marks from ever matching).
+    spaces: the legacy cleaning, kept for comparison with older results,
+    under which Thai keywords that contain those marks never match.
     """
     col = F.col(note) if isinstance(note, str) else note
     t = F.coalesce(col, F.lit(""))

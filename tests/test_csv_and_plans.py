@@ -9,7 +9,7 @@ from daylog import jobs
 from daylog.operators.daily import daily_features
 from daylog.sources.csv_files import export_features_csv, read_features_csv, read_notes_csv
 
-# The three demo rows of the original project: Thai and English notes,
+# Three demo rows: Thai and English notes,
 # quoted commas, CRLF line ends and no final newline.
 DEMO_CSV = (
     "date,note,wellbeing\r\n"
