@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylog.llm import line_rules, mixing, secrets, token_counts, url_rules
+from daylog.llm import line_rules, mixing, near_duplicates, secrets, token_counts, url_rules
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -91,3 +91,9 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict for the url of every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
     return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), rules)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to, named by its lowest id."""
+    classes = near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+    return classes.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("is_first"))
