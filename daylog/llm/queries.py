@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylog.llm import line_rules, mixing, near_duplicates, secrets, token_counts, url_rules
+from daylog.llm import line_rules, mixing, near_duplicates, secrets, token_counts, url_rules, warc
+from daylog.session import new_work_dir
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -97,3 +98,26 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to, named by its lowest id."""
     classes = near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
     return classes.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("is_first"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all pages to web archives and lists the records found in them.
+
+    `intact` tells whether a stored payload still has the digest in its record's header.
+    """
+    path = new_work_dir(spark, "archive")
+    warc.write_warc(read_table(spark, tables_dir, "pages"), path)
+
+    def page_id(uri: str):
+        return F.regexp_extract(uri, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("bigint")
+
+    digest = F.substring_index("payload_digest", ":", -1)
+    stored_payload = F.col("record_type") == "response"
+    return warc.read_warc(spark, path).select(
+        page_id("record_id").alias("page_id"),
+        "payload_bytes",
+        digest.alias("payload_digest"),
+        "record_type",
+        page_id("refers_to").alias("refers_to"),
+        F.when(stored_payload, warc.base32_sha1(F.col("payload")) == digest).alias("intact"),
+    )
