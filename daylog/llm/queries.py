@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylog.llm import line_rules, mixing, near_duplicates, secrets, token_counts, url_rules, warc
+from daylog.llm import line_rules, mixing, near_duplicates, pieces, quality, secrets, token_counts, url_rules, warc
 from daylog.session import new_work_dir
 
 URL_RULES = [
@@ -121,3 +121,23 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         page_id("refers_to").alias("refers_to"),
         F.when(stored_payload, warc.base32_sha1(F.col("payload")) == digest).alias("intact"),
     )
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, and whether it is good enough to keep."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = quality.fit_quality(docs, read_table(spark, tables_dir, "labels"))
+    return quality.score_quality(docs, model).select("doc_id", "quality_score", quality.is_kept().alias("kept"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document, and whether they decode to its text again."""
+    path = tokenizer_file("piece_bpe_32k.model")
+    docs = pieces.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), path)
+    decoded = pieces.decode(F.col("token_ids"), pieces.load_pieces(path))
+    return docs.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (decoded == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
