@@ -30,13 +30,13 @@ from pyspark.sql import functions as F
 from daylog.llm.cluster import ship_package, stored
 from daylog.llm.word_hashes import word_hashes
 
-MAX_LABELLED = 20_000
-MAX_UNLABELLED = 10_000
+MAX_LABELLED = 10_000
+MAX_UNLABELLED = 5_000
 ROUNDS = 2
 SURE = 0.98
 WORD_FEATURES = 1 << 18
 RARE = 5
-METADATA_FEATURES = 256
+METADATA_FEATURES = 64
 
 BYTES = np.arange(256)
 UPPER = (BYTES >= 65) & (BYTES <= 90)
@@ -210,13 +210,13 @@ def fit_quality(
         for texts in batches:
             yield pa.array([content_features(plain_words(t.as_py() or "")) for t in texts], pa.list_(pa.int32()))
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("array<float>")
     def values(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for columns in batches:
             rows = zip(*(c.to_pylist() for c in columns), strict=True)
             yield pa.array(
                 [metadata_values(t or "", plain_words(t or ""), lang, source) for t, lang, source in rows],
-                pa.list_(pa.float64()),
+                pa.list_(pa.float32()),
             )
 
     # Broadcast: at most max_labelled + max_unlabelled ids.
@@ -238,8 +238,8 @@ def fit_quality(
     features, ends = lists("words")
     dense, dense_ends = lists("values")
     return co_train(
-        Rows(features, np.ones(len(features)), ends),
-        Rows(np.tile(np.arange(METADATA_FEATURES), len(known)), dense, dense_ends),
+        Rows(features, np.ones(len(features), np.float32), ends),
+        Rows(np.tile(np.arange(METADATA_FEATURES, dtype=np.int32), len(known)), dense, dense_ends),
         known.astype(float),
     )
 
