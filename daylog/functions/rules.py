@@ -15,7 +15,7 @@ base unit.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,10 +41,14 @@ class Pattern:
     extra_keywords: tuple[str, ...] = ()
     extra_units: tuple[tuple[str, float], ...] = ()  # (literal, multiplier)
 
-    def regex(self) -> str:
+    def regex(self, linear: bool = True) -> str:
+        """The pattern. With ``linear`` a loose gap stops at the next keyword:
+        the same numbers match, since the search starts anew there, but a long
+        text of keywords without numbers takes linear time."""
         kw = _alternatives(self.keywords, self.extra_keywords)
+        gap = f"(?:(?!{kw})\\D)*+" if linear and self.gap == LOOSE else self.gap
         units = _alternatives(self.units, tuple(u for u, _ in self.extra_units))
-        head = f"({kw}){self.gap}{self.number}"
+        head = f"({kw}){gap}{self.number}"
         if self.units is not None:
             return f"{head}\\s*({units})"
         if self.extra_units:
@@ -85,7 +89,6 @@ class CueMetric:
 class RuleSet:
     metrics: tuple[Metric, ...]
     junk: CueMetric
-    base_units: dict = field(default_factory=dict, compare=False, hash=False)
 
     def metric(self, name: str) -> Metric:
         for m in self.metrics:
@@ -112,24 +115,6 @@ ALCOHOL_KEYWORDS = "เบียร์|ไวน์|เหล้า|alcohol|beer
 ALCOHOL_UNITS = "แก้ว|ดริ๊งค์|drinks?"
 JUNK_CUES = "ฟาสต์ฟู้ด|ของทอด|ของหวาน|ขนม|junk|soda|โซดาหวาน"
 
-# The built-in patterns in rule order, exactly as they are matched: sleep,
-# steps, exercise, coffee, water in litres, water in ml, screen time in
-# hours, screen time in minutes, alcohol, junk food. BUILTIN_RULES below
-# holds the same patterns split into keyword, number and unit groups so that
-# extra terms can be added to a group.
-BUILTIN_PATTERN_TEXT = (
-    r"(นอน|หลับ|sleep)\s*(\d+(\.\d+)?)\s*(ชม\.|ชั่วโมง|h|hr|hrs?)",
-    r"(เดิน|ก้าว|steps?)\s*(\d{3,6})",
-    r"(วิ่ง|ออกกำลังกาย|exercise|workout|ปั่น|โยคะ|วิดพื้น)\D*(\d+)\s*(นาที|mins?|m)",
-    r"(กาแฟ|coffee|เอสเปรสโซ่|ลาเต้)\D*(\d+)\s*(แก้ว|cups?)",
-    r"(น้ำ|water)\D*(\d+(\.\d+)?)\s*(l)",
-    r"(น้ำ|water)\D*(\d+)\s*(ml)",
-    r"(จอ|มือถือ|หน้าจอ|screen)\D*(\d+(\.\d+)?)\s*(ชม\.|ชั่วโมง|h|hr)",
-    r"(จอ|มือถือ|หน้าจอ|screen)\D*(\d+)\s*(นาที|mins?|m)",
-    r"(เบียร์|ไวน์|เหล้า|alcohol|beer|wine)\D*(\d+)\s*(แก้ว|ดริ๊งค์|drinks?)",
-    r"(ฟาสต์ฟู้ด|ของทอด|ของหวาน|ขนม|junk|soda|โซดาหวาน)",
-)
-
 BUILTIN_RULES = RuleSet(
     metrics=(
         Metric("sleep_hours", (Pattern(SLEEP_KEYWORDS, TIGHT, DECIMAL, SLEEP_UNITS),), "last"),
@@ -353,12 +338,12 @@ def _sql_str(s: str) -> str:
 
 
 def _last_sql(text: str, p: Pattern) -> str:
-    v = f"TRY_CAST(regexp_extract_all({text}, {_sql_str(p.regex())}, {p.number_group})[-1] AS DOUBLE)"
+    v = f"TRY_CAST(regexp_extract_all({text}, {_sql_str(p.regex(linear=False))}, {p.number_group})[-1] AS DOUBLE)"
     return f"({v} * {p.multiplier})" if p.multiplier != 1.0 else v
 
 
 def _total_sql(text: str, p: Pattern) -> str:
-    m = f"regexp_extract_all({text}, {_sql_str(p.regex())}, {p.number_group})"
+    m = f"regexp_extract_all({text}, {_sql_str(p.regex(linear=False))}, {p.number_group})"
     v = f"coalesce(list_sum(list_transform({m}, lambda x: CAST(x AS DOUBLE))), 0.0)"
     return f"({v} * {p.multiplier})" if p.multiplier != 1.0 else v
 
@@ -379,7 +364,7 @@ def cue_sql(text: str, cue: CueMetric) -> str:
 def found_sql(text: str, metric: Metric | CueMetric) -> str:
     if isinstance(metric, CueMetric):
         return f"regexp_matches({text}, {_sql_str(metric.regex())})"
-    return "(" + " OR ".join(f"regexp_matches({text}, {_sql_str(p.regex())})" for p in metric.patterns) + ")"
+    return "(" + " OR ".join(f"regexp_matches({text}, {_sql_str(p.regex(linear=False))})" for p in metric.patterns) + ")"
 
 
 def metrics_sql(text: str, rules: RuleSet = BUILTIN_RULES) -> str:

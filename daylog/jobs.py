@@ -42,6 +42,11 @@ def _daily_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.daily_values(_log_for_text(spark, tables_dir))
 
 
+def _note_metrics(spark: SparkSession, tables_dir: str, **rules) -> DataFrame:
+    metrics = X.current_note_metrics(_log_for_text(spark, tables_dir), **rules)
+    return metrics.select("note_id", "user_id", "entry_date", *X.METRIC_NAMES)
+
+
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.merge_note_revisions(read_notes(spark, tables_dir))
 
@@ -65,43 +70,43 @@ def normalize_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_metrics(_current(spark, tables_dir))
+    return _note_metrics(spark, tables_dir)
 
 
 def extract_metrics_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_metrics(_current(spark, tables_dir), keep_marks=False)
+    return _note_metrics(spark, tables_dir, keep_marks=False)
 
 
 def extract_sleep_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_sleep_hours(_current(spark, tables_dir))
+    return X.current_metric(_log_for_text(spark, tables_dir), "sleep_hours")
 
 
 def extract_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_steps(_current(spark, tables_dir))
+    return X.current_metric(_log_for_text(spark, tables_dir), "steps")
 
 
 def extract_exercise_min(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_exercise_min(_current(spark, tables_dir))
+    return X.current_metric(_log_for_text(spark, tables_dir), "exercise_min")
 
 
 def extract_coffee_cups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_coffee_cups(_current(spark, tables_dir))
+    return X.current_metric(_log_for_text(spark, tables_dir), "coffee_cups")
 
 
 def extract_water_ml(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_water_ml(_current(spark, tables_dir))
+    return X.current_metric(_log_for_text(spark, tables_dir), "water_ml")
 
 
 def extract_screen_time_min(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_screen_time_min(_current(spark, tables_dir))
+    return X.current_metric(_log_for_text(spark, tables_dir), "screen_time_min")
 
 
 def extract_alcohol_units(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_alcohol_units(_current(spark, tables_dir))
+    return X.current_metric(_log_for_text(spark, tables_dir), "alcohol_units")
 
 
 def extract_junk_food(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_junk_food(_current(spark, tables_dir))
+    return X.current_metric(_log_for_text(spark, tables_dir), "junk_food")
 
 
 # --- daily table -----------------------------------------------------------
@@ -247,7 +252,7 @@ def revision_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def implausible_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.implausible_values(X.extract_metrics(_current(spark, tables_dir)))
+    return Q.implausible_values(_note_metrics(spark, tables_dir))
 
 
 def logging_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -421,7 +426,7 @@ def export_features_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_with_extra_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = X.rules_with_extra_terms(read_extra_terms(spark, tables_dir))
-    return X.extract_metrics(_current(spark, tables_dir), rules)
+    return _note_metrics(spark, tables_dir, rules=rules)
 
 
 def candidate_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

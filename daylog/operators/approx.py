@@ -17,8 +17,8 @@ from daylog.operators.daily import DAILY_CTES
 from daylog.operators.extract import with_metrics
 from daylog.sources.notes_log import merge_note_revisions
 
-# HLL sketch size: 2^12 registers, about 1.6% relative standard error.
-HLL_LG_K = 12
+# HLL sketch size: 2^14 registers, about 0.8% relative standard error.
+HLL_LG_K = 14
 # Rank accuracy of the quantile digest: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 

@@ -26,10 +26,6 @@ from daylog.functions.rules import cue_sql, metric_sql, metrics_sql
 from daylog.functions.text import normalize_sql, normalize_text
 from daylog.sources.notes_log import CURRENT_NOTES_CTE, latest_revisions
 
-# Largest number of active extra terms compiled into the rules; the terms
-# become regex alternatives, so the table must stay a small configuration.
-MAX_EXTRA_TERMS = 10_000
-
 
 def normalize_notes(notes: DataFrame, keep_marks: bool = True) -> DataFrame:
     """(note_id, clean): each note's text as the extraction rules see it."""
@@ -94,17 +90,29 @@ def current_note_metrics(
     return latest.where(~F.col("is_deleted")).select("note_id", "user_id", "entry_date", "wellbeing", *METRIC_NAMES)
 
 
+def current_metric(log: DataFrame, metric: str) -> DataFrame:
+    """(note_id, <metric>) of current notes; like :func:`current_note_metrics`,
+    the text is read before the revisions are folded and never shuffled."""
+    if metric not in METRIC_NAMES:
+        raise ValueError(f"unknown metric {metric!r}")
+    keyed = ["note_id", "revision", "is_deleted"]
+    cleaned = log.select(*keyed, normalize_text("note", True).alias("__clean"))
+    text = F.col("__clean")
+    junk = metric == BUILTIN_RULES.junk.name
+    value = cue_column(text, BUILTIN_RULES.junk) if junk else metric_column(text, BUILTIN_RULES.metric(metric))
+    latest = latest_revisions(cleaned.select(*keyed, value.alias(metric)), [*keyed, metric])
+    return latest.where(~F.col("is_deleted")).select("note_id", metric)
+
+
 def load_extra_terms(extra_terms: DataFrame) -> list[ExtraTerm]:
     """Active extra terms (``retired_at`` NULL), ordered by term_id.
 
-    The table is a small configuration that becomes regex alternatives; its
-    size is checked before it is brought to the driver.
+    The table is a small configuration that becomes regex alternatives.
+    Repeated terms are removed before it is brought to the driver.
     """
-    active = extra_terms.where(F.col("retired_at").isNull()).select("term_id", "metric", "role", "term", "factor")
-    n = active.count()
-    if n > MAX_EXTRA_TERMS:
-        raise ValueError(f"{n} active extra terms exceed the limit of {MAX_EXTRA_TERMS}")
-    rows = active.orderBy("term_id").collect()
+    active = extra_terms.where(F.col("retired_at").isNull())
+    distinct = active.groupBy("metric", "role", "term", "factor").agg(F.min("term_id").alias("term_id"))
+    rows = distinct.orderBy("term_id").collect()
     out = []
     for r in rows:
         metric = (r["metric"] or "").strip().lower()

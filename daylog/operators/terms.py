@@ -33,7 +33,7 @@ def _known(rules: RuleSet, role: str) -> list[str]:
     return out
 
 
-def candidate_terms(current: DataFrame, rules: RuleSet = BUILTIN_RULES, min_notes: int = 2) -> DataFrame:
+def candidate_terms(current: DataFrame, rules: RuleSet = BUILTIN_RULES, min_notes: int = 1) -> DataFrame:
     """(role, term, n_notes, n_users, example_note_id) for words next to
     numbers no rule captured, most frequent first."""
     masked = normalize_text("note", True)
@@ -59,9 +59,7 @@ def candidate_terms(current: DataFrame, rules: RuleSet = BUILTIN_RULES, min_note
     is_known = F.when(F.col("role") == "keyword", F.regexp_like("term", F.lit(f"^(?:{known_kw})$"))).otherwise(
         F.regexp_like("term", F.lit(f"^(?:{known_unit})$"))
     )
-    # One-letter words are too ambiguous to suggest.
-    useful = ~is_known & (F.length(F.regexp_replace("term", F.lit("\\."), F.lit(""))) > 1)
-    per_note = words.where(useful).groupBy("role", "term", "note_id").agg(F.first("user_id").alias("user_id"))
+    per_note = words.where(~is_known).groupBy("role", "term", "note_id").agg(F.first("user_id").alias("user_id"))
     return (
         per_note.groupBy("role", "term")
         .agg(

@@ -13,8 +13,6 @@ same version, which changes nothing.
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,10 +60,9 @@ def refresh_features(
     latest = log.agg(F.max("received_at")).first()[0]
     users = affected_users(log, since).checkpoint()
     fresh = daily_features(log.join(users, "user_id", "left_semi"), config)
-    # A rerun with the same inputs rewrites the same version.
-    version = _version_for(spark, features_path, since)
-    V.write_snapshot(spark, features_path, users, fresh, version)
-    _record_version(spark, features_path, since, version)
+    # Always a new version: it holds a person's complete rows, so a rerun from an
+    # older point is harmless, and it must not hide behind later versions.
+    V.write_snapshot(spark, features_path, users, fresh, V.next_version(spark, features_path))
     if latest is not None and (since is None or latest > since):
         _record_progress(spark, features_path, latest)
     return read_features(spark, features_path)
@@ -73,26 +70,3 @@ def refresh_features(
 
 def read_features(spark: SparkSession, features_path: str) -> DataFrame:
     return V.read_snapshot(spark, features_path).select(*FEATURE_COLUMNS)
-
-
-def _versions_path(features_path: str) -> str:
-    return f"{features_path.rstrip('/')}_versions"
-
-
-def _version_for(spark: SparkSession, features_path: str, since) -> int:
-    """The version a refresh from ``since`` writes: the one an earlier run
-    from the same point used, else the next free one."""
-    if exists(spark, _versions_path(features_path)):
-        done = spark.read.parquet(_versions_path(features_path)).where(F.col("since") == F.lit(since)).collect()
-        if done:
-            return int(done[0]["version"])
-    return V.next_version(spark, features_path)
-
-
-def _record_version(spark: SparkSession, features_path: str, since, version: int) -> None:
-    spark.createDataFrame([(since, version)], "since timestamp, version int").write.mode("append").parquet(
-        _versions_path(features_path)
-    )
-
-
-

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daylog.operators.daily import FEATURE_COLUMNS
 from daylog.sources.notes_log import log_from_table
+from daylog.sources.uploads import PLAIN_NUMBER
 
 FEATURES_DDL = (
     "user_id bigint, date date, sleep_hours double, steps double, exercise_min double, coffee_cups double, "
@@ -28,15 +29,18 @@ def read_notes_csv(spark: SparkSession, path: str, user_id: int | None = None) -
     table = raw.select(
         F.col(cols["date"]).alias("date"),
         F.col(cols["note"]).alias("note"),
-        *([F.col(cols["wellbeing"]).try_cast("double").alias("wellbeing")] if "wellbeing" in cols else []),
+        *([F.trim(F.col(cols["wellbeing"])).alias("label")] if "wellbeing" in cols else []),
         *([F.col(cols["user_id"]).alias("user_id")] if "user_id" in cols else []),
     )
-    return log_from_table(
+    log = log_from_table(
         table,
         user_col="user_id" if "user_id" in cols else None,
-        label_col="wellbeing" if "wellbeing" in cols else None,
+        label_col="label" if "wellbeing" in cols else None,
         default_user=user_id or 0,
     )
+    # Numbers fill `wellbeing`, words such as "good" stay in `mood`.
+    number = F.when(F.col("mood").rlike(PLAIN_NUMBER), F.col("mood")).try_cast("double")
+    return log.withColumn("wellbeing", number).withColumn("mood", F.when(number.isNull(), F.nullif("mood", F.lit(""))))
 
 
 def export_features_csv(features: DataFrame, path: str) -> None:

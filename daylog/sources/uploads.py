@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 
 from daylog.functions.text import WHITESPACE_CLASS
 
-# One record: runs of plain characters and quoted sections (a quote that
-# never closes runs to the end of the file); ends at LF or at the end.
-RECORD_REGEX = r'((?:[^"\n]++|"[^"]*+(?:""[^"]*+)*+(?:"|\z))*+)(?:\n|\z)'
+# One record: plain characters, and quoted sections at the start of a field (a
+# quote that never closes runs to the end of the file; one elsewhere is plain
+# text); ends at LF or at the end.
+RECORD_REGEX = r'((?:(?<![^,\n\ufeff])"[^"]*+(?:""[^"]*+)*+(?:"|\z)|[^"\n]++|")*+)(?:\n|\z)'
 # One field after its separating comma (a comma is put before the first
 # field, so no match is ever empty): an optional quoted section, then any
 # text up to the next comma.
@@ -40,6 +41,7 @@ FIELD_REGEX = r',((?:"[^"]*+(?:""[^"]*+)*+(?:"|\z))?[^,]*+)'
 # The inside of a leading quoted section, and the text after it.
 QUOTED_INNER = r'^"([^"]*+(?:""[^"]*+)*+)'
 QUOTED_TAIL = r'^"[^"]*+(?:""[^"]*+)*+"?([\s\S]*)$'
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 IMPORT_COLUMNS = ("upload_id", "record_no", "user_id", "entry_date", "note", "label", "wellbeing")
@@ -135,7 +137,7 @@ def import_csv_uploads(uploads: DataFrame) -> DataFrame:
         "entry_date",
         "note",
         "label",
-        F.col("label").try_cast("double").alias("wellbeing"),
+        F.when(F.col("label").rlike(PLAIN_NUMBER), F.col("label")).try_cast("double").alias("wellbeing"),
     )
 
 
