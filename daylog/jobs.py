@@ -20,6 +20,7 @@ from daylog.operators import profiles as P
 from daylog.operators import quality as Q
 from daylog.operators import terms as TM
 from daylog.plans import training as T
+from daylog.plans.tables import written
 from daylog.sources import notes_log as N
 from daylog.session import checkpoint_root, new_work_dir
 from daylog.sources import csv_files as C
@@ -55,7 +56,8 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_note_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _current(spark, tables_dir)
+    """Writes the table of current notes and returns it."""
+    return written(_current(spark, tables_dir), f"{new_work_dir(spark, 'current_notes')}/notes")
 
 
 def prepare_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +147,8 @@ def weekend_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _features(spark, tables_dir)
+    """Writes the daily feature table and returns it."""
+    return written(_features(spark, tables_dir), f"{new_work_dir(spark, 'daily_features')}/features")
 
 
 def calendar_window_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,11 +25,13 @@ def progress_path(features_path: str) -> str:
     return f"{features_path.rstrip('/')}_progress"
 
 
-def write_features_table(spark: SparkSession, log: DataFrame, features_path: str, processed_until, config=DEFAULT_CONFIG):
+def write_features_table(spark: SparkSession, log: DataFrame, features_path: str, processed_until, config=DEFAULT_CONFIG,
+                         n_buckets: int | None = None):
     """Full build of the stored table from ``log`` (version 0), recording the
-    arrival time it covers."""
+    arrival time it covers. ``n_buckets`` sizes a new table (see
+    :mod:`daylog.plans.versioned`)."""
     feats = daily_features(log, config).checkpoint()
-    V.write_snapshot(spark, features_path, feats.select("user_id"), feats, 0)
+    V.write_snapshot(spark, features_path, feats.select("user_id"), feats, 0, n_buckets)
     _record_progress(spark, features_path, processed_until)
 
 

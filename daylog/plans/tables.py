@@ -1,8 +1,8 @@
-"""Small helpers for stored tables: hash buckets and existence checks."""
+"""Small helpers for stored tables: hash buckets, existence checks, and writing."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,3 +17,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` stored as a Parquet table at ``path``, and read back from there."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

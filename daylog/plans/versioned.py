@@ -4,7 +4,9 @@ An update never rewrites earlier files. Each micro-batch (or refresh run)
 writes version ``v`` into its own folder ``<path>/version=<v>``, partitioned
 by ``bucket = pmod(xxhash64(user_id), n_buckets)``, so a batch costs work in
 proportion to its own rows and a replayed batch overwrites exactly its own
-folder (idempotent).
+folder (idempotent). The number of buckets is chosen when a table is first
+written and stored beside it; it limits what a reader must scan for a few
+people, not how many tasks write: large buckets are split over several tasks.
 
 Two kinds of table are kept this way:
 
@@ -34,10 +36,26 @@ from daylog.sources.notes_log import latest_revisions
 DEFAULT_BUCKETS = 16
 
 
-def _write_version(df: DataFrame, path: str, version: int, n_buckets: int) -> None:
-    out = df.withColumn("bucket", bucket_of("user_id", n_buckets))
+def bucket_count(spark: SparkSession, path: str, wanted: int | None = None) -> int:
+    """The number of buckets of the table at ``path``; ``wanted`` counts only for
+    a new table and is stored for all later versions."""
+    stored = f"{path.rstrip('/')}_buckets"
+    if not exists(spark, f"{stored}/_SUCCESS"):
+        rows = spark.createDataFrame([(wanted or DEFAULT_BUCKETS,)], "n_buckets int")
+        rows.coalesce(1).write.mode("overwrite").parquet(stored)
+    return spark.read.schema("n_buckets int").parquet(stored).first()["n_buckets"]
+
+
+def by_bucket(df: DataFrame, n_buckets: int) -> DataFrame:
+    """Rows with their bucket, gathered by it. Adaptive execution merges small
+    buckets into one write task and splits large ones, such as that of an
+    account with very many notes, over several."""
+    return df.withColumn("bucket", bucket_of("user_id", n_buckets)).hint("rebalance", "bucket")
+
+
+def _write_version(df: DataFrame, path: str, version: int, n_buckets: int | None) -> None:
     (
-        out.repartition("bucket")
+        by_bucket(df, bucket_count(df.sparkSession, path, n_buckets))
         .write.mode("overwrite")
         .partitionBy("bucket")
         .parquet(f"{path.rstrip('/')}/version={version}")
@@ -57,7 +75,7 @@ def append_notes(
     rows: DataFrame,
     version: int,
     columns: list[str],
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Add folded note rows as ``version``; returns the affected user_ids.
 
@@ -122,9 +140,10 @@ def current_notes(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     return latest_revisions(rows, columns)
 
 
-def notes_of(spark: SparkSession, path: str, users: DataFrame, columns: list[str], n_buckets: int = DEFAULT_BUCKETS):
+def notes_of(spark: SparkSession, path: str, users: DataFrame, columns: list[str]):
     """The given people's notes folded to their highest revision, reading
     only their buckets. Moved notes fold to a deleting tombstone."""
+    n_buckets = bucket_count(spark, path)
     # At most n_buckets bucket ids reach the driver; as a literal list they
     # prune the partitions that are read.
     ids = [r[0] for r in users.select(bucket_of("user_id", n_buckets).alias("b")).distinct().collect()]
@@ -132,7 +151,7 @@ def notes_of(spark: SparkSession, path: str, users: DataFrame, columns: list[str
     return latest_revisions(rows.select(*columns), columns)
 
 
-def compact_notes(spark: SparkSession, src: str, dst: str, columns: list[str], n_buckets: int = DEFAULT_BUCKETS):
+def compact_notes(spark: SparkSession, src: str, dst: str, columns: list[str], n_buckets: int | None = None):
     """Write every note's highest revision (deletions kept, so an older
     revision arriving later still cannot revive a note) as version 0 of a new
     log ``dst``. Each note then has one row under its current author, so the
@@ -150,7 +169,7 @@ def write_snapshot(
     affected: DataFrame,
     rows: DataFrame,
     version: int,
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
 ) -> None:
     """Store the complete rows of the affected people as ``version``."""
     markers = affected.select("user_id").distinct().withColumn("__marker", F.lit(True))
@@ -172,9 +191,3 @@ def next_version(spark: SparkSession, path: str) -> int:
         return 0
     v = _read(spark, path).agg(F.max("version")).first()[0]
     return 0 if v is None else int(v) + 1
-
-
-def compact_snapshot(spark: SparkSession, src: str, dst: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write the latest rows of ``src`` as version 0 of a new table ``dst``."""
-    rows = read_snapshot(spark, src)
-    write_snapshot(spark, dst, rows.select("user_id"), rows, 0, n_buckets)

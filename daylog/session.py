@@ -2,11 +2,12 @@
 
 Jobs that keep state (streams, incremental refreshes, exports) write under
 the folder named by ``spark.checkpoint.dir``, which a cluster points at
-shared storage. It is read from the session and never invented here.
+shared storage.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,12 +37,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for state, from ``spark.checkpoint.dir``.
 
     Falls back to the SparkContext's checkpoint folder when it was set with
-    ``setCheckpointDir``. Raises when neither is set.
+    ``setCheckpointDir``. When neither is set, a session on one machine gets a
+    temporary folder, and a cluster session an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="daylog-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage for job state"

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -32,6 +32,8 @@ from daylog.plans import versioned as V
 from daylog.sources.notes_log import CURRENT_NOTE_COLUMNS
 from daylog.sources.tables import NOTES_LOG_COLUMNS, spread_scan
 
+# A micro-batch takes at most this many files, so a long backlog is worked off in steps.
+MAX_FILES = 1000
 STATE_COLUMNS = NOTES_LOG_COLUMNS + METRIC_NAMES
 
 
@@ -63,25 +65,24 @@ class StreamPaths:
         return f"{self.root}/short_sleep_alerts"
 
 
-def notes_stream(spark: SparkSession, log_dir: str, file_pattern: str = "notes*.parquet", max_files: int | None = None):
+def notes_stream(spark: SparkSession, log_dir: str, file_pattern: str = "notes*.parquet", max_files: int = MAX_FILES):
     """The notes log as a stream of files in ``log_dir`` matching the pattern."""
     schema = spark.read.parquet(f"{log_dir.rstrip('/')}/{file_pattern}").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(log_dir)
+    return reader.option("maxFilesPerTrigger", max_files).parquet(log_dir)
 
 
 STATE_NUMERIC = ["note_id", "revision", "is_deleted", "user_id", "entry_date", *METRIC_NAMES]
 
 
 def apply_batch_to_state(
-    spark: SparkSession, batch: DataFrame, state_path: str, batch_id: int, rules: RuleSet = BUILTIN_RULES
+    spark: SparkSession, batch: DataFrame, state_path: str, batch_id: int, rules: RuleSet = BUILTIN_RULES,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Append one micro-batch of log rows (with their metrics) to the note
     state as version ``batch_id``; returns the affected user_ids."""
     rows = with_metrics(spread_scan(batch), "note", rules, True, keep=list(NOTES_LOG_COLUMNS))
-    return V.append_notes(spark, state_path, rows, batch_id, list(STATE_COLUMNS))
+    return V.append_notes(spark, state_path, rows, batch_id, list(STATE_COLUMNS), n_buckets)
 
 
 def current_from_state(spark: SparkSession, state_path: str) -> DataFrame:
@@ -127,26 +128,28 @@ def run_notes_stream(
     paths: StreamPaths,
     outputs: tuple[str, ...] = (),
     file_pattern: str = "notes*.parquet",
-    max_files: int | None = None,
+    max_files: int = MAX_FILES,
     available_now: bool = True,
+    n_buckets: int | None = None,
 ):
     """Start (or resume from ``paths.checkpoint``) the notes stream.
 
     ``outputs`` chooses the derived tables kept current besides the note
     state: any of 'rollup', 'features', 'alerts'. With ``available_now`` the
     query processes what is there and stops; the call waits for it.
+    ``n_buckets`` sizes new tables (see :mod:`daylog.plans.versioned`).
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        users = apply_batch_to_state(spark, batch, paths.note_state, batch_id)
+        users = apply_batch_to_state(spark, batch, paths.note_state, batch_id, n_buckets=n_buckets)
         if "rollup" in outputs:
-            V.write_snapshot(spark, paths.rollup, users, rollup_for(spark, paths.note_state, users), batch_id)
+            V.write_snapshot(spark, paths.rollup, users, rollup_for(spark, paths.note_state, users), batch_id, n_buckets)
         if "features" in outputs or "alerts" in outputs:
             feats = features_for(spark, paths.note_state, users).persist(StorageLevel.MEMORY_AND_DISK)
             if "features" in outputs:
-                V.write_snapshot(spark, paths.features, users, feats, batch_id)
+                V.write_snapshot(spark, paths.features, users, feats, batch_id, n_buckets)
             if "alerts" in outputs:
-                V.write_snapshot(spark, paths.alerts, users, short_sleep_alerts(feats), batch_id)
+                V.write_snapshot(spark, paths.alerts, users, short_sleep_alerts(feats), batch_id, n_buckets)
             feats.unpersist()
         users.unpersist()
 
@@ -164,58 +167,81 @@ def read_output(spark: SparkSession, path: str, columns: tuple[str, ...]) -> Dat
     return V.read_snapshot(spark, path).select(*columns)
 
 
-def watermarked_daily_rollup(
-    notes: DataFrame, delay: str = "2 days", future_days: int = 1, rules: RuleSet = BUILTIN_RULES
-) -> DataFrame:
-    """Streaming per-day rollup finalized by an event-time watermark.
-
-    Event time is the start of the note's entry day. Each note contributes
-    its highest revision seen before the watermark passes its day (a note
-    whose highest revision deletes it contributes nothing); the day's row is
-    emitted once, when the watermark passes it, and notes arriving later
-    are dropped (Spark filters late rows with the watermark of the previous
-    micro-batch, so a row is dropped from the batch after the one in which
-    the watermark passed its day). Entry dates more than ``future_days`` after arrival are
-    typos that would drag the watermark ahead, so they are left out. Two
-    chained event-time aggregations: per note, then per person and day.
+CLOSING_COLUMNS = ["note_id", "revision", "is_deleted", "user_id", "entry_date", "received_at"]
+DAY_MICROS = 86_400_000_000
+
+
+def closing_micros(day: str, delay_days: int) -> Column:
+    """When a day closes: its end in UTC plus the delay, in microseconds."""
+    return (F.unix_date(day).cast("long") + F.lit(1 + delay_days)) * F.lit(DAY_MICROS)
+
+
+def rollup_at_closing(rows: DataFrame, delay_days: int) -> DataFrame:
+    """The daily rollup of each person and day as it stood when the day closed.
+
+    ``rows`` are log rows with metrics. A row counts for its day if it arrived
+    by the day's closing time and no higher revision of its note had arrived by
+    then. Rows without an arrival time count as in time.
     """
-    # The UTC day of arrival, independent of the session time zone.
-    arrival_day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
-    valid = notes.where(
-        F.col("entry_date").isNotNull() & (F.col("entry_date") <= F.date_add(arrival_day, future_days))
-    )
-    rows = with_metrics(
-        valid, "note", rules, True, keep=["note_id", "revision", "is_deleted", "user_id", "entry_date"]
-    ).withColumn("event_time", F.col("entry_date").cast("timestamp"))
-    per_note = (
-        rows.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", "1 day").alias("day"), "user_id", "note_id")
-        .agg(F.max_by("is_deleted", "revision").alias("is_deleted"),
-             *[F.max_by(m, "revision").alias(m) for m in METRIC_NAMES])
-        .where(~F.col("is_deleted"))
-    )
-    aggs = [
-        F.coalesce(F.sum(m), F.lit(0.0)).alias(m) if m in ("exercise_min", "coffee_cups", "alcohol_units")
-        else F.max(m).alias(m)
-        for m in METRIC_NAMES
-    ]
-    per_day = per_note.groupBy(F.window(F.window_time("day"), "1 day").alias("day"), "user_id").agg(*aggs)
-    return per_day.select("user_id", F.to_date(F.col("day.start")).alias("date"), *METRIC_NAMES)
+    higher = Window.partitionBy("note_id").orderBy(F.col("revision").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    arrived = F.coalesce(F.unix_micros("received_at"), F.lit(0))
+    timed = rows.withColumn("arrived", arrived).withColumn("replaced", F.min("arrived").over(higher))
+    closing = closing_micros("entry_date", delay_days)
+    standing = (F.col("arrived") <= closing) & (F.col("replaced").isNull() | (F.col("replaced") > closing))
+    return daily_rollup(timed.where(standing & ~F.col("is_deleted")).dropDuplicates(["note_id", "revision"]))
 
 
 def run_watermarked_rollup(
-    spark: SparkSession, log_dir: str, out_dir: str, delay: str = "2 days", file_pattern: str = "notes*.parquet"
+    spark: SparkSession,
+    log_dir: str,
+    out_dir: str,
+    delay_days: int = 7,
+    file_pattern: str = "notes*.parquet",
+    max_files: int = MAX_FILES,
+    rules: RuleSet = BUILTIN_RULES,
 ) -> DataFrame:
-    """Run the watermarked rollup over the files present, append-only into
-    a Parquet folder (exactly once through the file sink's log), and read it."""
+    """Per-day rollup of a stream of notes that finalizes each person's day once.
+
+    The watermark is the latest arrival time seen, never an entry date, so a
+    mistyped date years ahead closes no other day. A day closes when the
+    watermark passes its end plus ``delay_days``; later rows do not change it.
+    Every micro-batch stores its rows' ids and numbers and writes the days that
+    close with it, each in a folder of its own, so a replayed batch changes
+    nothing. The result also holds the days still open at the end of the input.
+    The log must arrive in the order of ``received_at``.
+    """
+    rows_path, closed_path = f"{out_dir}/rows", f"{out_dir}/closed"
+
+    def watermark(before: int) -> int:
+        """The latest arrival in the batches before the given one, in microseconds."""
+        seen = stored_rows(before).agg(F.max(F.unix_micros("received_at"))).first()[0]
+        return -1 if seen is None else seen
+
+    def stored_rows(before: int) -> DataFrame:
+        return spark.read.parquet(rows_path).where(F.col("batch") < before)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = with_metrics(spread_scan(batch), "note", rules, True, keep=CLOSING_COLUMNS)
+        rows.write.mode("overwrite").parquet(f"{rows_path}/batch={batch_id}")
+        last, now = watermark(batch_id), watermark(batch_id + 1)
+        closing = closing_micros("entry_date", delay_days)
+        stored = stored_rows(batch_id + 1)
+        notes = stored.where((closing >= last) & (closing < now)).select("note_id").distinct()
+        days = rollup_at_closing(stored.join(notes, "note_id", "left_semi"), delay_days)
+        closes = closing_micros("date", delay_days)
+        days.where((closes >= last) & (closes < now)).write.mode("overwrite").parquet(f"{closed_path}/batch={batch_id}")
+
     query = (
-        watermarked_daily_rollup(notes_stream(spark, log_dir, file_pattern), delay)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{out_dir}/rows")
+        notes_stream(spark, log_dir, file_pattern, max_files)
+        .writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/rows")
+    stored = spark.read.parquet(rows_path).drop("batch")
+    end = stored.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    notes = stored.where(closing_micros("entry_date", delay_days) >= F.lit(end or 0)).select("note_id").distinct()
+    days = rollup_at_closing(stored.join(notes, "note_id", "left_semi"), delay_days)
+    still_open = days.where(closing_micros("date", delay_days) >= F.lit(end or 0))
+    return spark.read.parquet(closed_path).select(*still_open.columns).unionByName(still_open)

@@ -113,36 +113,57 @@ def _write_files(spark, batches):
     return folder
 
 
-def test_watermarked_rollup_drops_late_notes(spark):
+def test_days_close_once_by_arrival_time(spark):
     t0 = dt.datetime(2025, 3, 1, 8)
-    first = [
-        {"note_id": d, "date": (t0 + dt.timedelta(days=d)).date(), "note": "sleep 7 h",
-         "received_at": t0 + dt.timedelta(days=d)}
-        for d in range(10)
+    days = [t0.date() + dt.timedelta(days=n) for n in range(40)]
+
+    def note(note_id, day, text, arrived, **more):
+        return {"note_id": note_id, "date": day, "note": text, "received_at": t0 + dt.timedelta(days=arrived), **more}
+
+    batches = [
+        # A date years ahead is kept and closes no other day.
+        [note(d, days[d], "sleep 7 h", d) for d in range(10)] + [note(50, dt.date(2031, 1, 1), "sleep 4 h", 9)],
+        # Day 9 is open: the edit counts. Day 1 closed at the start of day 4: the new note and the edit do not.
+        [note(9, days[9], "sleep 5 h", 10, revision=2), note(100, days[1], "sleep 9 h", 10),
+         note(0, days[0], "sleep 2 h", 10, revision=2)],
+        # Note 8 moves from day 8, still open, to day 12; note 2 moves from a closed day and counts on both.
+        [note(8, days[12], "sleep 6 h", 10.5, revision=2), note(2, days[11], "sleep 3 h", 10.5, revision=2)],
+        [note(200, days[20], "sleep 8 h", 20)],
     ]
-    later = t0 + dt.timedelta(days=10)
-    # In time: an edit of the note of day 9, whose day is still open.
-    second = [{"note_id": 9, "revision": 2, "date": t0.date() + dt.timedelta(days=9), "note": "sleep 5 h",
-               "received_at": later}]
-    # Late: day 1 ended long before the watermark (day 9 minus 2 days) that
-    # the earlier batches established.
-    third = [{"note_id": 100, "date": t0.date() + dt.timedelta(days=1), "note": "sleep 9 h", "received_at": later}]
-    fourth = [{"note_id": 200, "date": t0.date() + dt.timedelta(days=20), "note": "sleep 8 h",
-               "received_at": t0 + dt.timedelta(days=20)}]
-    folder = _write_files(spark, [first, second, third, fourth])
-    out = tempfile.mkdtemp(prefix="run-wm-out-", dir="/tmp")
-    query = (
-        S.watermarked_daily_rollup(S.notes_stream(spark, folder, "notes-*.parquet", max_files=1), "2 days")
-        .writeStream.outputMode("append").format("parquet").option("path", f"{out}/rows")
-        .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    got = {r["date"]: r["sleep_hours"] for r in spark.read.parquet(f"{out}/rows").collect()}
-    days = [t0.date() + dt.timedelta(days=n) for n in range(21)]
-    assert got[days[1]] == 7.0
-    assert got[days[9]] == 5.0
-    assert days[20] not in got
-    assert set(got) == set(days[:10])
+    expected = {days[d]: 7.0 for d in range(8)} | {
+        days[9]: 5.0, days[11]: 3.0, days[12]: 6.0, days[20]: 8.0, dt.date(2031, 1, 1): 4.0
+    }
+    folder = _write_files(spark, batches)
+    for max_files in (1, 2, 1000):
+        out = tempfile.mkdtemp(prefix="run-wm-out-", dir="/tmp")
+        for _ in range(2):  # The second run resumes from the checkpoint and finds nothing new.
+            got = S.run_watermarked_rollup(spark, folder, out, 2, "notes-*.parquet", max_files).collect()
+        assert len(got) == len(expected)
+        assert {r["date"]: r["sleep_hours"] for r in got} == expected
+
+
+def test_unlimited_delay_equals_the_daily_rollup(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="run-wm-all-", dir="/tmp")
+    got = S.run_watermarked_rollup(spark, small_dir, out, 1_000_000, "notes.parquet")
+    assert _rows(got) == _rows(daily_rollup(current_note_metrics(spark.read.parquet(f"{small_dir}/notes.parquet"))))
+
+
+def test_a_hot_account_is_written_by_several_tasks(spark):
+    from daylog.plans import versioned as V
+
+    path = tempfile.mkdtemp(prefix="run-hot-", dir="/tmp") + "/table"
+    rows = spark.range(200_000).select(F.lit(1).cast("long").alias("user_id"), F.sha2(F.col("id").cast("string"), 256).alias("x"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        V.write_snapshot(spark, path, rows.limit(1), rows, 0, n_buckets=3)
+    finally:
+        spark.conf.set(size, before)
+    bucket = next(d for d in os.listdir(f"{path}/version=0") if d.startswith("bucket="))
+    assert len([f for f in os.listdir(f"{path}/version=0/{bucket}") if f.endswith(".parquet")]) > 3
+    assert V.bucket_count(spark, path, 99) == 3
+    assert V.read_snapshot(spark, path).count() == 200_000
 
 
 def test_notes_moving_between_accounts(spark):
