@@ -5,12 +5,14 @@ texts are near duplicates at a weighted Jaccard similarity of `SIMILARITY` or mo
 Classes are the connected groups of near duplicates.
 
 Equal texts become one text first. BagMinHash signatures of the distinct texts are cut
-into bands, and texts that agree in a band share a bucket. Pairs inside a bucket are
-not enumerated: every member is compared with two leaders, the text with the most
-neighbours over all bands, which is the one closest to the common original, and one
-drawn by hash. Members that no leader of the bucket reached then form a bucket of
-their own and are compared with new leaders, for `PASSES` passes. Only comparisons of
-the exact counts make a link. Links are contracted to classes by repeated grouping.
+into bands, and texts that agree in a band share a bucket. First every member is
+compared with two leaders, the text with the most neighbours over all bands, which is
+the one closest to the common original, and one drawn by hash. Members that no leader
+of the bucket reached then form a bucket of their own and are compared with new
+leaders, for `PASSES` passes. That joins most copies at little cost. Where a bucket
+still holds several classes, all its members outside the largest class are compared
+with all others, block by block. Only comparisons of the exact counts make a link.
+Links are contracted to classes by repeated grouping.
 
 Defined results: a null text is treated as empty, and all texts without words in the
 same spelling are one class. A document without copies is a class of its own. A class
@@ -36,6 +38,11 @@ SHINGLE = 5
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 
+# A block of texts to compare has about so many items, and at most about so many texts.
+BLOCK_ITEMS, BLOCK_TEXTS = 1 << 17, 512
+# Distinct items that are compared at once.
+BLOCK_WIDTH = 2048
+
 
 def shingles(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashes of runs of five words, with their counts; a shorter text is one run."""
@@ -148,6 +155,78 @@ def verified_links(buckets: DataFrame, items: DataFrame, similarity: float) -> D
     return both.where(close).select(F.col("text_id").alias("a"), F.col("leader").alias("b"))
 
 
+def nearest_groups(items: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Compares all texts with each other; the first text of the connected group of each.
+
+    `items` has the items of all texts one after the other, `sizes` their numbers.
+    """
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    column = np.unique(items, return_inverse=True)[1]
+    repeated = np.bincount(column) > 1
+    rows, column = rows[repeated[column]], (np.cumsum(repeated) - 1)[column[repeated[column]]]
+    order = np.argsort(column, kind="stable")
+    rows, column = rows[order], column[order]
+    common = np.zeros((len(sizes), len(sizes)))
+    for start in range(0, int(repeated.sum()), BLOCK_WIDTH):
+        part = slice(*np.searchsorted(column, [start, start + BLOCK_WIDTH]))
+        has = np.zeros((len(sizes), BLOCK_WIDTH), np.float32)
+        has[rows[part], column[part] - start] = 1
+        common += has @ has.T
+    close = common >= similarity * (sizes[:, None] + sizes[None, :] - common)
+    np.fill_diagonal(close, True)
+    groups = np.arange(len(sizes))
+    while True:
+        lower = np.where(close, groups[None, :], len(sizes)).min(axis=1)
+        if (lower == groups).all():
+            return groups
+        groups = lower
+
+
+def remaining_links(buckets: DataFrame, roots: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join all near duplicates which share a bucket but not yet a root.
+
+    The largest class of a bucket and its other members are dealt into blocks. Each
+    block of the others meets every other block of the bucket in one group, where all
+    texts are compared. Two leaders have already settled buckets of two texts.
+    """
+    weighed = items.select("text_id", F.greatest(F.size("items"), F.lit(BLOCK_ITEMS // BLOCK_TEXTS)).alias("weight"))
+    known = buckets.join(roots, "text_id", "left").select("band", "text_id", F.coalesce("root", "text_id").alias("root"))
+    classes = known.join(weighed, "text_id").groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("weight"))
+    largest = F.max(F.struct("n", "root", "weight"))
+    several = (
+        classes.groupBy("band")
+        .agg(largest.alias("top"), F.sum("n").alias("n"), F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("classes"))
+        .where("classes > 1 and n > 2")
+        .select(
+            "band",
+            F.col("top.root").alias("top"),
+            F.ceil(F.col("top.weight") / BLOCK_ITEMS).alias("n_top"),
+            F.ceil((F.col("weight") - F.col("top.weight")) / BLOCK_ITEMS).alias("n_others"),
+        )
+    )
+    drawn = F.xxhash64("text_id")
+    in_top = F.col("root") == F.col("top")
+    block = F.when(in_top, F.pmod(drawn, "n_top")).otherwise(F.col("n_top") + F.pmod(drawn, "n_others"))
+    first_met = F.when(in_top, F.col("n_top")).otherwise(F.lit(0).cast("long"))
+    dealt = (
+        known.join(several, "band")
+        .withColumn("block", block)
+        .withColumn("met", F.explode(F.sequence(first_met, F.col("n_top") + F.col("n_others") - 1)))
+        .where("block <> met")
+        .select("band", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"), "text_id")
+    )
+
+    def compare(group: pa.Table) -> pa.Table:
+        lists = group["items"].combine_chunks()
+        sizes = lists.value_lengths().to_numpy()
+        groups = nearest_groups(lists.flatten().to_numpy(), sizes, similarity)
+        linked = np.flatnonzero(groups != np.arange(len(groups)))
+        ids = group["text_id"]
+        return pa.table({"a": ids.take(pa.array(linked)), "b": ids.take(pa.array(groups[linked]))})
+
+    return dealt.join(items, "text_id").groupBy("band", "low", "high").applyInArrow(compare, "a binary, b binary").distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Rows (text_id, root) for every text with a link; connected texts have one root, the lowest of them.
 
@@ -207,15 +286,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     links = stored(verified_links(buckets, items, similarity), "near-duplicates")
     roots = connected(links)
+    unled = buckets
     for _ in range(1, PASSES):
-        known = buckets.join(roots, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
+        known = unled.join(roots, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
         led = known.groupBy("band").agg(F.max(F.struct("neighbours", "text_id", "root")).alias("top"))
-        buckets = stored(
+        unled = stored(
             known.join(led, "band").where("root <> top.root").select("band", "text_id", "neighbours"),
             "near-duplicates",
         )
-        links = links.union(stored(verified_links(buckets, items, similarity), "near-duplicates"))
+        links = links.union(stored(verified_links(unled, items, similarity), "near-duplicates"))
         roots = connected(links)
+    links = links.union(stored(remaining_links(buckets, roots, items, similarity), "near-duplicates"))
+    roots = connected(links)
 
     classed = signed.select("doc_id", "text_id").join(roots, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
     names = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"))

@@ -28,6 +28,41 @@ def test_near_duplicates_share_a_class(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 3, 4, 6]
 
 
+def template_family(rng, n_pairs):
+    """Texts made up from one template: two of a pair differ in ten words of 500, other texts in fourteen."""
+    template = words(rng, 504)
+
+    def changed(text, slots):
+        return [f"x{rng.randrange(10**9)}" if i % 5 == 0 and i // 5 in slots else w for i, w in enumerate(text)]
+
+    texts = []
+    for _ in range(n_pairs):
+        slots = rng.sample(range(1, 100), 12)
+        base = changed(template, slots[:2])
+        texts += [changed(base, slots[2:7]), changed(base, slots[7:])]
+    return texts
+
+
+def classes_by_all_pairs(texts):
+    runs = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    classes = list(range(len(texts)))
+    for i, a in enumerate(runs):
+        for j, b in enumerate(runs[:i]):
+            if len(a & b) >= 0.8 * len(a | b) and classes[i] != classes[j]:
+                old, new = max(classes[i], classes[j]), min(classes[i], classes[j])
+                classes = [new if c == old else c for c in classes]
+    return dict(enumerate(classes))
+
+
+@pytest.mark.parametrize(("n_pairs", "block_items"), [(10, 1 << 17), (150, 1 << 17), (150, 20_000)])
+def test_near_duplicates_within_template_families(spark, monkeypatch, n_pairs, block_items):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ITEMS", block_items)
+    texts = template_family(random.Random(8), n_pairs)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert classes == classes_by_all_pairs(texts)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
