@@ -6,9 +6,10 @@ In each round, each labels the unlabelled ones it is sure of, and the other trai
 them too. A last model, fitted on labelled documents that neither has seen, weighs and
 calibrates the two opinions and scores every document.
 
-The classifiers are fitted on at most `MAX_LABELLED` labelled and `MAX_UNLABELLED`
-further documents, both chosen by a hash of the id. That sample has a fixed size, so it
-is fitted on the driver; every document is scored by the executors, by its whole text.
+At most `MAX_LABELLED` labelled documents, chosen by a hash of the id, teach. All other
+documents are dealt into parts of about `PART_DOCS`. The executors train both
+classifiers on each part together with the labelled documents, and the weights of all
+parts are averaged. Every document is scored by its whole text.
 
 Defined results: a null text is treated as an empty one, missing metadata as a value of
 its own. Several labels of one document count as its worst. Without any labelled
@@ -30,13 +31,13 @@ from pyspark.sql import functions as F
 from daylog.llm.cluster import ship_package, stored
 from daylog.llm.word_hashes import word_hashes
 
-MAX_LABELLED = 10_000
-MAX_UNLABELLED = 5_000
+MAX_LABELLED = 20_000
+PART_DOCS = 10_000
 ROUNDS = 2
 SURE = 0.98
 WORD_FEATURES = 1 << 18
 RARE = 5
-METADATA_FEATURES = 64
+METADATA_FEATURES = 256
 
 BYTES = np.arange(256)
 UPPER = (BYTES >= 65) & (BYTES <= 90)
@@ -148,13 +149,17 @@ class QualityModel:
         return float(chance(np.dot(self.combined, opinions)))
 
 
-def co_train(words: Rows, metadata: Rows, labels: np.ndarray) -> QualityModel:
-    """Fits both views and their combination; the labels are 1 for good, 0 for bad and NaN for unlabelled rows."""
+def split_labelled(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The labelled rows to train on, and those kept for the combination; unlabelled rows have NaN."""
     labelled = np.flatnonzero(~np.isnan(labels))
-    others = np.flatnonzero(np.isnan(labels))
     held, seen = labelled[::5], np.delete(labelled, np.s_[::5])
-    if not len(seen):
-        seen = held
+    return (seen if len(seen) else held), held
+
+
+def co_train(words: Rows, metadata: Rows, labels: np.ndarray) -> dict[str, np.ndarray]:
+    """Weights of both views; the labels are 1 for good, 0 for bad and NaN for unlabelled rows."""
+    seen, _ = split_labelled(labels)
+    others = np.flatnonzero(np.isnan(labels))
     views = {"content": (words, WORD_FEATURES), "metadata": (metadata, METADATA_FEATURES)}
     lessons = {view: (seen, labels[seen]) for view in views}
     for round_ in range(ROUNDS + 1):
@@ -167,29 +172,37 @@ def co_train(words: Rows, metadata: Rows, labels: np.ndarray) -> QualityModel:
                     np.concatenate([seen, others[sure]]),
                     np.concatenate([labels[seen], np.round(good[sure])]),
                 )
-    opinions = np.column_stack([np.clip(rows.take(held).odds(weights[view]), -20, 20) for view, (rows, _) in views.items()])
-    return QualityModel(weights["content"], weights["metadata"], fit_combination(opinions, labels[held]))
+    return weights
 
 
-def chosen_ids(docs: DataFrame, labels: DataFrame, max_labelled: int, max_unlabelled: int) -> DataFrame:
-    """Rows (chosen_id, label) of the documents to train on; the label is 1 for good, 0 for bad, else null."""
+def labelled_ids(labels: DataFrame, most: int) -> DataFrame:
+    """Rows (chosen_id, label) of at most so many labelled documents; the label is 1 for good, 0 for bad."""
     labelled = (
         labels.where("doc_id is not null and quality is not null")
         .groupBy(F.col("doc_id").alias("chosen_id"))
         .agg(F.min(((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double")).alias("label"))
     )
-    others = (
-        docs.select(F.col("doc_id").alias("chosen_id"))
-        .where("chosen_id is not null")
-        .distinct()
-        .join(labelled, "chosen_id", "left_anti")
-        .withColumn("label", F.lit(None).cast("double"))
-    )
+    return labelled.orderBy(F.xxhash64("chosen_id"), "chosen_id").limit(most)
 
-    def some(rows: DataFrame, most: int) -> DataFrame:
-        return rows.orderBy(F.xxhash64("chosen_id"), "chosen_id").limit(most)
 
-    return some(labelled, max_labelled).unionByName(some(others, max_unlabelled))
+def training_rows(table: pa.Table) -> tuple[Rows, Rows, np.ndarray]:
+    """Both views' features and the labels of a table (chosen_id, label, words, values), one row for each id."""
+    table = table.sort_by("chosen_id")
+    table = table.append_column("place", pa.array(np.arange(len(table))))
+    first = table.group_by("chosen_id", use_threads=False).aggregate([("place", "min")])["place_min"]
+    table = table.take(first)
+
+    def lists(name: str) -> tuple[np.ndarray, np.ndarray]:
+        column = pa.concat_arrays(table[name].chunks) if len(table) else pa.array([], table[name].type)
+        return column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())]).astype(np.int64)
+
+    features, ends = lists("words")
+    dense, dense_ends = lists("values")
+    return (
+        Rows(features, np.ones(len(features), np.float32), ends),
+        Rows(np.tile(np.arange(METADATA_FEATURES, dtype=np.int32), len(table)), dense, dense_ends),
+        table["label"].to_numpy().astype(float),
+    )
 
 
 def text_and_metadata(docs: DataFrame) -> list[Column]:
@@ -200,7 +213,7 @@ def text_and_metadata(docs: DataFrame) -> list[Column]:
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_unlabelled: int = MAX_UNLABELLED
+    docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, part_docs: int = PART_DOCS
 ) -> QualityModel | None:
     """The model for labels (doc_id, quality, toxic): good documents have quality 1 and are not toxic."""
     ship_package(docs.sparkSession)
@@ -219,29 +232,52 @@ def fit_quality(
                 pa.list_(pa.float32()),
             )
 
-    # Broadcast: at most max_labelled + max_unlabelled ids.
-    ids = F.broadcast(stored(chosen_ids(docs, labels, max_labelled, max_unlabelled), "quality"))
-    sample = docs.join(ids, F.col("doc_id") == F.col("chosen_id")).select(
-        "chosen_id", "label", words(F.col("text")).alias("words"), values(*text_and_metadata(docs)).alias("values")
-    )
-    table = sample.dropDuplicates(["chosen_id"]).toArrow().sort_by("chosen_id").combine_chunks()
-    known = table["label"].to_numpy()
-    if not (~np.isnan(known.astype(float))).any():
+    # Broadcast: at most max_labelled ids.
+    ids = F.broadcast(stored(labelled_ids(labels, max_labelled), "quality"))
+    same = F.col("doc_id") == F.col("chosen_id")
+    features = [words(F.col("text")).alias("words"), values(*text_and_metadata(docs)).alias("values")]
+    labelled = docs.join(ids, same).select("chosen_id", "label", *features).toArrow()
+    if not len(labelled):
         return None
-
-    def lists(name: str) -> tuple[np.ndarray, np.ndarray]:
-        column = table[name].combine_chunks()
-        column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
-        sizes = np.asarray(column.value_lengths())
-        return column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)])
-
-    features, ends = lists("words")
-    dense, dense_ends = lists("values")
-    return co_train(
-        Rows(features, np.ones(len(features), np.float32), ends),
-        Rows(np.tile(np.arange(METADATA_FEATURES, dtype=np.int32), len(known)), dense, dense_ends),
-        known.astype(float),
+    shared = docs.sparkSession.sparkContext.broadcast(labelled)
+    n_parts = -(-docs.count() // part_docs)
+
+    def train(part: pa.Table) -> pa.Table:
+        known = shared.value
+        weights = co_train(*training_rows(pa.concat_tables([known, part.select(known.column_names).cast(known.schema)])))
+        used = {view: np.flatnonzero(w) for view, w in weights.items()}
+        return pa.table(
+            {
+                "view": pa.array([view for view, places in used.items() for _ in places], pa.string()),
+                "feature": pa.array(np.concatenate(list(used.values())), pa.int64()),
+                "weight": pa.array(np.concatenate([weights[view][places] for view, places in used.items()]), pa.float64()),
+                "parts": pa.array(np.ones(sum(map(len, used.values()))), pa.float64()),
+            }
+        )
+
+    others = docs.where("doc_id is not null").join(ids, same, "left_anti").select(
+        F.col("doc_id").alias("chosen_id"),
+        F.lit(None).cast("double").alias("label"),
+        *features,
+        F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)).alias("part"),
     )
+    trained = others.groupBy("part").applyInArrow(train, "view string, feature long, weight double, parts double")
+    # At most one row for each feature; the constant has a weight in every part.
+    total = trained.groupBy("view", "feature").agg(F.sum("weight").alias("weight"), F.sum("parts").alias("parts")).toArrow()
+    content, metadata, known = training_rows(labelled)
+    weights = {"content": np.zeros(WORD_FEATURES), "metadata": np.zeros(METADATA_FEATURES)}
+    if len(total):
+        views = np.array(total["view"].to_pylist())
+        for view, averaged in weights.items():
+            places = total["feature"].to_numpy()[views == view]
+            averaged[places] = total["weight"].to_numpy()[views == view] / total["parts"].to_numpy().max()
+    else:
+        weights = co_train(content, metadata, known)
+    _, held = split_labelled(known)
+    opinions = [
+        np.clip(rows.take(held).odds(weights[view]), -20, 20) for view, rows in (("content", content), ("metadata", metadata))
+    ]
+    return QualityModel(weights["content"], weights["metadata"], fit_combination(np.column_stack(opinions), known[held]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:

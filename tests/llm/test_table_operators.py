@@ -5,6 +5,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from daylog.llm import mixing, near_duplicates, quality, url_rules, warc
 from daylog.session import new_work_dir
@@ -160,6 +161,23 @@ def test_quality_classifier_on_held_out_documents(spark):
     assert right >= 0.9 * len(scored)
 
 
+def test_quality_learns_from_every_unlabelled_document(spark):
+    rng = random.Random(4)
+    ids = [r["id"] for r in spark.range(10_500).orderBy(F.xxhash64("id")).collect()]
+    rows, labels = [], []
+    for place, i in enumerate(ids):
+        bad = place % 2 == 0
+        text = [f"w{rng.randrange(50)}" for _ in range(8)] + (["####"] * 12 if bad else [])
+        if bad and place >= 10_300:
+            text.append("rotten")
+        rows.append((i, " ".join(text), "xx" if bad else "en", "s"))
+        if place < 4500:
+            labels.append((i, 0 if bad else 1, 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    model = quality.fit_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    assert model.content[quality.content_features(quality.plain_words("rotten"))[1]] < 0
+
+
 def test_quality_without_labels_keeps_everything(spark):
     docs = spark.createDataFrame([(1, None), (2, "text")], "doc_id long, text string")
     model = quality.fit_quality(docs, spark.createDataFrame([], "doc_id long, quality int, toxic int"))
