@@ -10,7 +10,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylog.llm import line_rules, mixing, near_duplicates, pieces, quality, secrets, token_counts, url_rules, warc
+from daylog.llm import (
+    divergence,
+    line_rules,
+    mixing,
+    near_duplicates,
+    pieces,
+    quality,
+    secrets,
+    simhash,
+    token_counts,
+    url_rules,
+    warc,
+)
 from daylog.session import new_work_dir
 
 URL_RULES = [
@@ -141,3 +153,13 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "token_ids",
         (decoded == F.coalesce("text", F.lit(""))).alias("round_trip"),
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the component of similar ones it belongs to."""
+    return simhash.simhash_components(read_table(spark, tables_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return divergence.audit_sources(read_table(spark, tables_dir, "documents"))
