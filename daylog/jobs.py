@@ -15,10 +15,13 @@ from daylog.operators import approx as A
 from daylog.operators import daily as D
 from daylog.operators import extract as X
 from daylog.operators import insights as I
+from daylog.operators import intents as IN
 from daylog.operators import model as M
+from daylog.operators import personal as PM
 from daylog.operators import profiles as P
 from daylog.operators import quality as Q
 from daylog.operators import terms as TM
+from daylog.plans import history as H
 from daylog.plans import training as T
 from daylog.plans.tables import written
 from daylog.sources import notes_log as N
@@ -64,6 +67,10 @@ def prepare_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.prepare_notes(_current(spark, tables_dir))
 
 
+def fill_entry_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.fill_entry_dates(read_notes(spark, tables_dir), read_members(spark, tables_dir))
+
+
 # --- text and extraction ---------------------------------------------------
 
 
@@ -293,6 +300,11 @@ def longest_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.longest_streaks(_features(spark, tables_dir))
 
 
+def signup_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    notes = Q.current_ids(read_notes(spark, tables_dir)).where("entry_date is not null")
+    return P.signup_retention(read_members(spark, tables_dir), notes.withColumnRenamed("entry_date", "date"))
+
+
 # --- sketches and samples ----------------------------------------------------
 
 
@@ -319,6 +331,11 @@ def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.labelled_features(_log_for_text(spark, tables_dir))
 
 
+def _stored_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled features as a stored table, for jobs that read them more than once."""
+    return written(_labelled(spark, tables_dir), f"{new_work_dir(spark, 'labelled_features')}/features")
+
+
 def daily_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.daily_labels(N.prepare_notes(_current(spark, tables_dir)))
 
@@ -352,19 +369,32 @@ def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.score_predictions(_labelled(spark, tables_dir), "wellbeing")
+    return T.score_predictions(_stored_labelled(spark, tables_dir), "wellbeing")
 
 
 def fit_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.fit_classifier(_labelled(spark, tables_dir), "mood")
+    return T.fit_classifier(_stored_labelled(spark, tables_dir), "mood")
 
 
 def train_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.train_baseline(_labelled(spark, tables_dir), "wellbeing")
+    return T.train_baseline(_stored_labelled(spark, tables_dir), "wellbeing")
 
 
 def predict_wellbeing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.predict_wellbeing(_labelled(spark, tables_dir))
+    return T.predict_wellbeing(_stored_labelled(spark, tables_dir))
+
+
+def next_day_wellbeing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.next_day_wellbeing(_stored_labelled(spark, tables_dir))
+
+
+def personal_wellbeing_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PM.personal_wellbeing_models(_labelled(spark, tables_dir))
+
+
+def classify_note_intents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clauses = IN.note_clauses(_current(spark, tables_dir))
+    return IN.classify_note_intents(written(clauses, f"{new_work_dir(spark, 'note_intents')}/clauses"))
 
 
 # --- uploads ---------------------------------------------------------------
@@ -378,6 +408,12 @@ def upload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.upload_rejects(spread_scan(read_uploads(spark, tables_dir)))
 
 
+def features_with_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the feature table over diary and uploads and returns it."""
+    features = H.features_with_uploads(_log_for_text(spark, tables_dir), spread_scan(read_uploads(spark, tables_dir)))
+    return written(features, f"{new_work_dir(spark, 'features_with_uploads')}/features")
+
+
 # --- streams, exports and stored tables ----------------------------------------
 
 
@@ -437,6 +473,10 @@ def candidate_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TM.candidate_terms(_current(spark, tables_dir), rules)
 
 
+def extra_term_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TM.extra_term_effects(_log_for_text(spark, tables_dir), read_extra_terms(spark, tables_dir))
+
+
 # --- added reports -------------------------------------------------------------
 
 

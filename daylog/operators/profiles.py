@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from daylog.operators.daily import DAILY_CTES, ROLLED_METRICS
 from daylog.operators.model import DAILY_LABELS_CTE
+from daylog.sources.notes_log import CURRENT_NOTES_CTE
 
 
 def weekly_rollup(daily_filled: DataFrame) -> DataFrame:
@@ -145,6 +146,34 @@ def longest_streaks(features: DataFrame) -> DataFrame:
     return best.select("user_id", F.col("b.longest").cast("long").alias("longest"), "b.start_date", "b.end_date")
 
 
+def signup_retention(members: DataFrame, notes: DataFrame) -> DataFrame:
+    """Share of each month's new members who keep their diary, by week since sign-up.
+
+    Week 0 begins on the day of sign-up (UTC). ``n_members`` counts the whole cohort,
+    people who never wrote included. Notes from before the sign-up or by unknown people
+    do not count. ``notes`` needs user_id and date; a person's notes of one day are
+    reduced to one row before they meet the members.
+    """
+    joined = F.date_from_unix_date(F.floor(F.unix_micros("joined_at") / F.lit(86_400_000_000)).cast("int"))
+    cohorts = members.select("user_id", joined.alias("joined")).select(
+        "user_id", "joined", F.trunc("joined", "month").alias("cohort_month")
+    )
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("n_members"))
+    days = notes.select("user_id", "date").distinct()
+    week = F.floor(F.datediff("date", "joined") / F.lit(7)).cast("int")
+    active = (
+        days.join(cohorts, "user_id")
+        .where("date >= joined")
+        .select("cohort_month", week.alias("week"), "user_id")
+        .distinct()
+        .groupBy("cohort_month", "week")
+        .agg(F.count(F.lit(1)).alias("n_active"))
+    )
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "week", "n_members", "n_active", (F.col("n_active") / F.col("n_members")).alias("share")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views named after them) for tests
 # ---------------------------------------------------------------------------
@@ -229,3 +258,12 @@ SELECT *, good_days / (good_days + ok_days + bad_days) AS good_share FROM (
     CAST(count(*) FILTER (WHERE lower(trim(mood, ' ')) = 'bad') AS INTEGER) AS bad_days
   FROM daily_labels WHERE mood IS NOT NULL GROUP BY 1, 2
 ) WHERE good_days + ok_days + bad_days > 0"""
+
+SIGNUP_RETENTION_SQL = f"""WITH {CURRENT_NOTES_CTE},
+cohorts AS (
+  SELECT user_id, CAST(joined_at AS DATE) AS joined, CAST(date_trunc('month', joined_at) AS DATE) AS cohort_month FROM members
+)
+SELECT cohort_month, CAST((n.entry_date - joined) // 7 AS INTEGER) AS week,
+  (SELECT count(*) FROM cohorts c WHERE c.cohort_month = m.cohort_month) AS n_members,
+  count(DISTINCT user_id) AS n_active, n_active / n_members AS share
+FROM current_notes n JOIN cohorts m USING (user_id) WHERE n.entry_date >= joined GROUP BY ALL"""

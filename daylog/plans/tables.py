@@ -19,6 +19,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A Parquet table as a stream of its files.
+
+    ``name`` is a pattern for files within ``folder``, or the name of one table there,
+    which may be a single file or a folder of files.
+    """
+    path = f"{folder.rstrip('/')}/{name}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
 def written(df: DataFrame, path: str) -> DataFrame:
     """``df`` stored as a Parquet table at ``path``, and read back from there."""
     df.write.mode("overwrite").parquet(path)

@@ -7,6 +7,8 @@ shared storage.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -24,6 +26,20 @@ RECOMMENDED_CONF = {
 }
 
 
+PACKAGE = os.path.dirname(os.path.abspath(__file__))
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in the Python workers, once for each application."""
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        folder = tempfile.mkdtemp(prefix="daylog-package-")
+        parent, name = os.path.split(PACKAGE)
+        context.addPyFile(shutil.make_archive(os.path.join(folder, name), "zip", parent, name))
+        _shipped.add(context.applicationId)
+
+
 def build_session(master: str | None = None, app_name: str = "daylog", **conf: str) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
     if master:

@@ -81,6 +81,29 @@ def prepare_notes(current: DataFrame) -> DataFrame:
     )
 
 
+def fill_entry_dates(log: DataFrame, members: DataFrame) -> DataFrame:
+    """(note_id, user_id, entry_date, is_inferred) of every current note; all have a date.
+
+    A known date is kept as it is. A missing one becomes the day on which the note was
+    written (``logged_at``) in its author's time zone, which is UTC where the author
+    is unknown or gave no valid zone. Only notes without a date meet the members.
+    """
+    cols = ["note_id", "revision", "is_deleted", "user_id", "entry_date", "logged_at"]
+    current = latest_revisions(log.select(*cols), cols).where(~F.col("is_deleted"))
+    dated = current.where(F.col("entry_date").isNotNull()).select("note_id", "user_id", "entry_date", F.lit(False).alias("is_inferred"))
+    # NULL instead of an error for a zone that does not exist.
+    known = F.expr("try_make_timestamp(2000, 1, 1, 0, 0, 0, time_zone)").isNotNull()
+    zones = members.select("user_id", F.when(known, F.col("time_zone")).alias("zone"))
+    local = F.from_utc_timestamp("logged_at", F.coalesce("zone", F.lit("UTC")))
+    day = F.date_from_unix_date(F.floor(F.unix_micros(local) / F.lit(86_400_000_000)).cast("int"))
+    inferred = (
+        current.where(F.col("entry_date").isNull())
+        .join(zones, "user_id", "left")
+        .select("note_id", "user_id", day.alias("entry_date"), F.lit(True).alias("is_inferred"))
+    )
+    return dated.union(inferred)
+
+
 def distinct_log_rows(log: DataFrame) -> DataFrame:
     """The log with byte-for-byte redeliveries counted once.
 
@@ -110,6 +133,7 @@ def log_from_table(
     note_col: str = "note",
     user_col: str | None = None,
     label_col: str | None = None,
+    id_col: str | None = None,
     default_user: int = 0,
 ) -> DataFrame:
     """Any table of dated notes as a notes log the pipeline accepts.
@@ -117,7 +141,7 @@ def log_from_table(
     Dates are cut to the day (timestamps) or parsed as ISO ``yyyy-MM-dd``
     text; with ANSI mode a malformed date raises, and a missing one becomes
     NULL (dropped by the daily jobs). Each row becomes revision 1 of its own
-    note; a table without a person column is one person (``default_user``).
+    note, numbered here unless ``id_col`` names its id; a table without a person column is one person (``default_user``).
     A numeric label fills ``wellbeing``, a text label ``mood``.
     """
     dtype = table.schema[date_col].dataType
@@ -134,7 +158,7 @@ def log_from_table(
         wellbeing, mood = F.lit(None).cast("double"), F.col(label_col).cast("string")
     user = F.col(user_col).cast("long") if user_col else F.lit(default_user).cast("long")
     return table.select(
-        F.monotonically_increasing_id().alias("note_id"),
+        (F.col(id_col).cast("long") if id_col else F.monotonically_increasing_id()).alias("note_id"),
         F.lit(1).alias("revision"),
         user.alias("user_id"),
         day.alias("entry_date"),

@@ -41,13 +41,19 @@ FIELD_REGEX = r',((?:"[^"]*+(?:""[^"]*+)*+(?:"|\z))?[^,]*+)'
 # The inside of a leading quoted section, and the text after it.
 QUOTED_INNER = r'^"([^"]*+(?:""[^"]*+)*+)'
 QUOTED_TAIL = r'^"[^"]*+(?:""[^"]*+)*+"?([\s\S]*)$'
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 IMPORT_COLUMNS = ("upload_id", "record_no", "user_id", "entry_date", "note", "label", "wellbeing")
 REJECT_COLUMNS = ("upload_id", "record_no", "user_id", "reason", "raw")
 
 
+def number_in(text: Column) -> Column:
+    """The decimal number that a text consists of, blanks around it aside; NULL for any other text."""
+    trimmed = _strip(text)
+    return F.when(trimmed.rlike(PLAIN_NUMBER), trimmed).try_cast("double")
+
+
 def _strip(c: Column) -> Column:
     return F.regexp_replace(c, F.lit(f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$"), F.lit(""))
 
@@ -137,7 +143,7 @@ def import_csv_uploads(uploads: DataFrame) -> DataFrame:
         "entry_date",
         "note",
         "label",
-        F.when(F.col("label").rlike(PLAIN_NUMBER), F.col("label")).try_cast("double").alias("wellbeing"),
+        number_in(F.col("label")).alias("wellbeing"),
     )
 
 

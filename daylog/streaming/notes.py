@@ -29,6 +29,7 @@ from daylog.functions.rules import BUILTIN_RULES, METRIC_NAMES, RuleSet
 from daylog.operators.daily import DEFAULT_CONFIG, FeatureConfig, daily_rollup, features_from_daily, fill_daily_defaults
 from daylog.operators.extract import with_metrics
 from daylog.plans import versioned as V
+from daylog.plans.tables import table_stream
 from daylog.sources.notes_log import CURRENT_NOTE_COLUMNS
 from daylog.sources.tables import NOTES_LOG_COLUMNS, spread_scan
 
@@ -66,10 +67,8 @@ class StreamPaths:
 
 
 def notes_stream(spark: SparkSession, log_dir: str, file_pattern: str = "notes*.parquet", max_files: int = MAX_FILES):
-    """The notes log as a stream of files in ``log_dir`` matching the pattern."""
-    schema = spark.read.parquet(f"{log_dir.rstrip('/')}/{file_pattern}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
-    return reader.option("maxFilesPerTrigger", max_files).parquet(log_dir)
+    """The notes log as a stream: the files in ``log_dir`` matching the pattern, or one table there."""
+    return table_stream(spark, log_dir, file_pattern, max_files)
 
 
 STATE_NUMERIC = ["note_id", "revision", "is_deleted", "user_id", "entry_date", *METRIC_NAMES]

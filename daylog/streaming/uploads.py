@@ -11,17 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
+from daylog.plans.tables import table_stream
 from daylog.sources.tables import spread_scan
 from daylog.sources.uploads import IMPORT_COLUMNS, REJECT_COLUMNS, import_csv_uploads, upload_rejects
 
 
 def uploads_stream(spark: SparkSession, uploads_dir: str, file_pattern: str = "uploads*.parquet", max_files=None):
-    schema = spark.read.parquet(f"{uploads_dir.rstrip('/')}/{file_pattern}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(uploads_dir)
+    return table_stream(spark, uploads_dir, file_pattern, max_files)
 
 
 def run_upload_import(

@@ -41,3 +41,8 @@ def log_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 def day(n: int, start: str = "2025-01-01") -> str:
     return (dt.date.fromisoformat(start) + dt.timedelta(days=n)).isoformat()
+
+
+def save_table(df: DataFrame, folder: str, name: str) -> None:
+    """A table as Spark writes it: a folder of several files."""
+    df.repartition(3).write.parquet(f"{folder}/{name}.parquet")

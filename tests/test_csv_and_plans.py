@@ -7,7 +7,10 @@ import tempfile
 
 from daylog import jobs
 from daylog.operators.daily import daily_features
-from daylog.sources.csv_files import export_features_csv, read_features_csv, read_notes_csv
+from daylog.sources.csv_files import export_features_csv, read_features_csv, read_notes_csv, write_notes_csv
+from daylog.sources.notes_log import merge_note_revisions, prepare_notes
+from daylog.sources.tables import read_notes
+from tests.notes_factory import log_rows
 
 # Rows made up for the test: a quoted comma, number and word labels, CRLF, no final newline.
 NOTES_CSV = (
@@ -34,6 +37,31 @@ def test_read_notes_csv_and_features(spark):
     ]
 
 
+def test_notes_survive_csv_exactly(spark):
+    # Texts and labels made up for the test.
+    texts = ['say "hi", ok', "a\r\nb\nc\rd", "  edge \t", "\\ back\\slash", '"', '""', "นอน 5 ชม. 😀", ",", None, "", "sleep 7 h\n"]
+    labels = [(5e-7, None), (None, "good"), (None, " OK "), (71.123456789012345, "x"), (None, "NaN"), (None, "5d"), (None, None)]
+    rows = [
+        {"note_id": i, "user_id": 3, "date": "2025-02-03", "note": t, "wellbeing": labels[i % 7][0], "mood": labels[i % 7][1]}
+        for i, t in enumerate(texts)
+    ]
+    notes = prepare_notes(log_rows(spark, rows))
+    path = tempfile.mkdtemp(prefix="run-csv-", dir="/tmp") + "/notes"
+    write_notes_csv(notes, path)
+    back = {r["note_id"]: r for r in read_notes_csv(spark, path).collect()}
+    assert [back[i]["note"] for i in range(len(texts))] == [t or None for t in texts]
+    kept = [(w, None if w is not None else m) for w, m in labels]
+    assert [(back[i]["wellbeing"], back[i]["mood"]) for i in range(len(texts))] == [kept[i % 7] for i in range(len(texts))]
+
+
+def test_features_of_notes_read_from_csv_are_unchanged(spark, odd_dir):
+    log = read_notes(spark, odd_dir)
+    path = tempfile.mkdtemp(prefix="run-csv-", dir="/tmp") + "/notes"
+    write_notes_csv(prepare_notes(merge_note_revisions(log)), path)
+    back = daily_features(read_notes_csv(spark, path))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, daily_features(log).collect()))
+
+
 def test_export_round_trip_is_exact_and_replaces(spark, small_dir):
     feats = jobs.daily_features(spark, small_dir)
     path = tempfile.mkdtemp(prefix="run-export-", dir="/tmp") + "/out"
@@ -51,12 +79,12 @@ def _plan(df) -> str:
 
 
 def test_main_plans_stay_in_the_jvm_and_partitioned(spark, small_dir):
-    for job in (jobs.daily_features, jobs.insight_digest, jobs.insight_history, jobs.extract_metrics):
-        plan = _plan(job(spark, small_dir))
+    features = daily_features(read_notes(spark, small_dir))
+    for df in (features, *[job(spark, small_dir) for job in (jobs.insight_digest, jobs.insight_history, jobs.extract_metrics)]):
+        plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
         assert "SinglePartition" not in plan
-    df = jobs.daily_features(spark, small_dir)
-    formatted = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    formatted = spark.sparkContext._jvm.PythonSQLUtils.explainString(features._jdf.queryExecution(), "formatted")
     # The note text never crosses a hash shuffle: each hash exchange carries
     # only ids and numbers (a round-robin spread of a tiny scan may carry it).
     blocks = formatted.split("\n\n")
