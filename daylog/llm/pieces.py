@@ -7,8 +7,8 @@ exactly two. The result equals the sentencepiece library's.
 
 The most frequent words of the corpus are encoded as Spark relations: substrings are
 exploded, joined to the piece table, grouped by word and folded with `aggregate`. That
-table has at most `COMMON_WORDS` rows and is broadcast. The rarer words are folded the
-same way inside the task that meets them, so documents are never shuffled. Decoding
+table has at most `COMMON_WORDS` rows and is broadcast. Rarer and very long words are folded
+the same way inside the task that meets them, so documents are never shuffled. Decoding
 joins the pieces' bytes inside the row.
 
 Defined results: null and empty texts have no tokens and decode to an empty text.
@@ -21,9 +21,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,17 +34,20 @@ from pyspark.sql import functions as F
 from daylog.llm.cluster import ship_package
 
 COMMON_WORDS = 50_000
+# Longer words are folded in the tasks, where the cost grows with their length and not with its square.
+COMMON_LETTERS = 64
 MEMO_WORDS = 1_000_000
 BLANK = "▁"
 # No piece has a blank after another character, or a line break, so words end there.
 WORD = r" *[^ \n]+| +|\n"
 # Pieces of blanks only have equal scores; longer runs than this are segmented by a rule of their own.
 LONG_BLANKS = " " * 12
+NO_PIECE = object()
 
 
 @dataclass
 class Pieces:
-    """The normal pieces with (score, id), the id of byte 0, every id's bytes, and the longest piece."""
+    """The normal pieces with (score, id), the id of byte 0, and every id's bytes."""
 
     scores: dict[str, tuple[float, int]]
     first_byte: int
@@ -73,15 +76,23 @@ def load_pieces(path: str) -> Pieces:
     return Pieces(scores, first_byte, output)
 
 
-def fold_word(word: str, pieces: Pieces, longest: int) -> list[int]:
-    """Token ids of one word, by folding its lattice."""
+def beginnings(pieces: Pieces) -> dict[str, float | None]:
+    """Everything of two letters or more that a piece begins with: its cost if it is a piece, else None."""
+    found = dict.fromkeys(piece[:size] for piece in pieces.scores for size in range(2, len(piece)))
+    return found | {piece: -score for piece, (score, _) in pieces.scores.items()}
+
+
+def fold_word(word: str, pieces: Pieces, begun: dict[str, float | None]) -> list[int]:
+    """Token ids of one word, by folding its lattice. `begun` holds the pieces' `beginnings`."""
     size, scores = len(word), pieces.scores
     edges = []
     for start in range(size - 1):
-        for end in range(start + 2, min(size, start + longest) + 1):
-            found = scores.get(word[start:end])
-            if found:
-                edges.append((-found[0], start, end))
+        for end in range(start + 2, size + 1):
+            cost = begun.get(word[start:end], NO_PIECE)
+            if cost is NO_PIECE:
+                break
+            if cost is not None:
+                edges.append((cost, start, end))
     edges.sort()
     after = list(range(1, size + 1))
     begins = [True] * size + [True]
@@ -114,15 +125,19 @@ def blank_ids(count: int, pieces: Pieces) -> list[int]:
     return ids
 
 
+def packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class WordIds(dict):
-    """Token ids by word: the common words', and those of others as they turn up."""
+    """Packed token ids by word: the common words', and those of others as they turn up."""
 
-    def __init__(self, common: dict[str, list[int]], pieces: Pieces):
+    def __init__(self, common: dict[str, bytes], pieces: Pieces):
         super().__init__(common)
-        self.common, self.pieces, self.longest = common, pieces, pieces.longest
+        self.common, self.pieces, self.begun = common, pieces, beginnings(pieces)
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = fold_word(word, self.pieces, self.longest)
+    def __missing__(self, word: str) -> bytes:
+        ids = packed(fold_word(word, self.pieces, self.begun))
         if len(self) >= MEMO_WORDS:
             self.clear()
             self.update(self.common)
@@ -187,7 +202,8 @@ def prefixed(text: Column) -> Column:
 def common_words(docs: DataFrame, most: int = COMMON_WORDS) -> DataFrame:
     """The most frequent words of all texts, at most `most`."""
     words = docs.select(F.explode(F.regexp_extract_all(prefixed(F.col("text")), F.lit(WORD), F.lit(0))).alias("word"))
-    return words.where(~F.startswith("word", F.lit(LONG_BLANKS))).groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).select("word")
+    short = F.length("word") <= COMMON_LETTERS
+    return words.where(short & ~F.startswith("word", F.lit(LONG_BLANKS))).groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).select("word")
 
 
 _memos: dict[str, WordIds] = {}
@@ -197,7 +213,7 @@ def encode(docs: DataFrame, model_path: str, most_common: int = COMMON_WORDS) ->
     """`docs` with `token_ids`, the ids of each whole text under the model file."""
     ship_package(docs.sparkSession)
     pieces = load_pieces(model_path)
-    common = {row["word"]: row["ids"] for row in encode_words(common_words(docs, most_common), pieces).collect()}
+    common = {row["word"]: packed(row["ids"]) for row in encode_words(common_words(docs, most_common), pieces).collect()}
     shared = docs.sparkSession.sparkContext.broadcast((common, pieces))
     name = f"{docs.sparkSession.sparkContext.applicationId}-{id(shared)}-{os.urandom(8).hex()}"
 
@@ -209,7 +225,7 @@ def encode(docs: DataFrame, model_path: str, most_common: int = COMMON_WORDS) ->
             rows = []
             for text in texts:
                 found = map(memo.__getitem__, words.findall(text.as_py()))
-                rows.append(np.fromiter(chain.from_iterable(found), np.int32))
+                rows.append(np.frombuffer(b"".join(found), np.int32))
             ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.zeros(0, np.int32)])))
 
