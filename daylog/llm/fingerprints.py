@@ -1,16 +1,17 @@
 """Order-independent fingerprints of documents that add up.
 
-Each paragraph (a line of the text) is hashed to a wide vector of `LANES` bits, and
-a document's fingerprint is the sum of its paragraphs' vectors, every lane modulo
-2^31, plus the number of paragraphs modulo 2^62. Documents with the same paragraphs
-in any order and number have equal fingerprints; inserting or deleting a paragraph
-adds or subtracts its vector, without reading the rest. Read as random signs, two
-sums also estimate how much of their paragraphs two documents share.
+Each paragraph (a line of the text) is cut into its sentences, and sentences of more than
+`LONGEST_PART` characters into parts. Each of these is hashed to a wide vector of `LANES`
+bits, and a document's fingerprint is the sum of the vectors, every lane modulo 2^31,
+plus the number of parts modulo 2^62. Documents with the same paragraphs in any order
+have equal fingerprints; inserting or deleting a paragraph adds or subtracts its sum,
+without reading the rest. Read as random signs, two sums also estimate how much of their
+text two documents share, whether they have many lines or one.
 
 All work happens inside the row with built-in functions and needs no shuffle.
 
 Defined results: a null text is treated as an empty one, which has one empty
-paragraph. Equal rows have equal fingerprints. An input column named `fingerprint`
+part. Equal rows have equal fingerprints. An input column named `fingerprint`
 is replaced.
 """
 
@@ -27,15 +28,18 @@ LANE_MODULUS = 1 << 31
 PAIR_MASK = ((LANE_MODULUS - 1) << 32) | (LANE_MODULUS - 1)
 ONES = (1 << 32) | 1
 WORDS = LANES // 64
+LONGEST_PART = 160
+# Line breaks, spaces after the end of a sentence, and every place so many characters after the last cut.
+PART_BORDER = rf"\n|(?<=[.!?]) |(?<=\G.{{{LONGEST_PART}}})"
 
 
 def hash_with(seed: int) -> Callable[[Column], Column]:
-    """64 bits of a paragraph's vector; the seeds 0 to `WORDS` - 1 give them all."""
+    """64 bits of a part's vector; the seeds 0 to `WORDS` - 1 give them all."""
     return lambda paragraph: F.xxhash64(F.lit(seed), paragraph)
 
 
 def fingerprint_sums(text: Column) -> Column:
-    """The fingerprint as an array: the paragraph count, then two lanes in each long."""
+    """The fingerprint as an array: the number of parts, then two lanes in each long."""
 
     def lanes(paragraphs: Column) -> Column:
         def summed(hashes: Column) -> Column:
@@ -58,7 +62,7 @@ def fingerprint_sums(text: Column) -> Column:
             )
         )
 
-    return F.get(F.transform(F.array(F.split(F.coalesce(text, F.lit("")), "\n")), lanes), F.lit(0))
+    return F.get(F.transform(F.array(F.split(F.coalesce(text, F.lit("")), PART_BORDER)), lanes), F.lit(0))
 
 
 def add_sums(a: Column, b: Column) -> Column:
@@ -68,16 +72,21 @@ def add_sums(a: Column, b: Column) -> Column:
     )
 
 
+def subtract_sums(a: Column, b: Column) -> Column:
+    """Fingerprint of document `a` without the paragraphs of `b`, all of which it must contain."""
+    return F.zip_with(a, b, lambda x, y: (x - y).bitwiseAND(F.lit(PAIR_MASK)))
+
+
 def as_text(sums: Column) -> Column:
     """A fingerprint as text: 16 hexadecimal digits for each long."""
     return F.array_join(F.transform(sums, lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common paragraphs of two fingerprints, 0 to 1; 1 if they are equal.
+    """Estimated share of common parts of two fingerprints, 0 to 1; 1 if they are equal.
 
     With signs of +1 and -1 for the bits, the product of two sums has the number of
-    common paragraphs as its mean. It is divided by the geometric mean of the two
+    common parts as its mean. It is divided by the geometric mean of the two
     documents' own products; the standard error is about 1 / sqrt(LANES).
     """
 

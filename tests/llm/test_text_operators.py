@@ -94,7 +94,14 @@ def test_relational_lattice_equals_the_fold_in_tasks(spark):
     model = pieces.load_pieces(tokenizer("piece_bpe_32k.model"))
     words = [" the", " unbelievable", "漢", " naïve", "  two", "\n", " 12345", " aaaaaaa"]
     rows = pieces.encode_words(spark.createDataFrame([(w,) for w in words], "word string"), model).collect()
-    assert {r["word"]: r["ids"] for r in rows} == {w: pieces.fold_word(w, model, model.longest) for w in words}
+    assert {r["word"]: r["ids"] for r in rows} == {w: pieces.fold_word(w, model, pieces.beginnings(model)) for w in words}
+
+
+def test_very_long_words_are_encoded(spark):
+    text = "abcdefghij" * 3000
+    path = tokenizer("piece_bpe_32k.model")
+    row = pieces.encode(docs(spark, [text, text]), path).first()
+    assert row["token_ids"] == sentencepiece.SentencePieceProcessor(model_file=path).encode(text)
 
 
 def test_secrets_by_pattern_and_by_format(spark):
@@ -134,3 +141,34 @@ def test_likeness_estimates_the_shared_paragraphs(spark):
     a, b = (fingerprints.fingerprint_sums(F.col(c)) for c in "ab")
     near, same = both.select(fingerprints.likeness(a, b), fingerprints.likeness(a, a)).first()
     assert near == pytest.approx(0.5, abs=0.2) and same == 1.0
+
+
+def test_paragraphs_can_be_deleted(spark):
+    row = spark.createDataFrame([("One. Two.\nthree\nfour", "three", "four\nOne. Two.")], "a string, b string, c string")
+    a, b, c = (fingerprints.fingerprint_sums(F.col(x)) for x in "abc")
+    assert row.select(fingerprints.subtract_sums(a, b) == c).first()[0]
+
+
+def test_sums_equal_a_plain_count_of_bits(spark):
+    import xxhash
+
+    text = "One two. Three!\n" + "x" * 200 + " y\n\nend"
+    parts = ["One two.", "Three!", "x" * 160, "x" * 40 + " y", "", "end"]
+    lanes = [0] * 256
+    for part in parts:
+        for seed in range(4):
+            # Spark hashes the number first and takes the result as the seed for the text.
+            start = xxhash.xxh64_intdigest(seed.to_bytes(4, "little"), 42)
+            bits = xxhash.xxh64_intdigest(part.encode(), start)
+            for i in range(64):
+                lanes[64 * seed + i] += bits >> i & 1
+    sums = docs(spark, [text]).select(fingerprints.fingerprint_sums(F.col("text"))).first()[0]
+    # A long holds the lanes of bit i and bit i + 32.
+    assert sums == [6] + [lanes[64 * s + i] | lanes[64 * s + 32 + i] << 32 for s in range(4) for i in range(32)]
+
+
+def test_half_of_one_long_line_is_half_alike(spark):
+    words = [f"word{i * i % 997}" for i in range(1200)]
+    row = spark.createDataFrame([(" ".join(words), " ".join(words[:600] + words[:600][::-1]))], "a string, b string")
+    near = row.select(fingerprints.likeness(*(fingerprints.fingerprint_sums(F.col(c)) for c in "ab"))).first()[0]
+    assert near == pytest.approx(0.5, abs=0.2)
