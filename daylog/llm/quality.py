@@ -38,6 +38,8 @@ SURE = 0.98
 WORD_FEATURES = 1 << 18
 RARE = 5
 METADATA_FEATURES = 256
+# Metadata features that are computed from the text.
+TEXT_FEATURES = 9
 
 BYTES = np.arange(256)
 UPPER = (BYTES >= 65) & (BYTES <= 90)
@@ -65,6 +67,15 @@ class Rows:
         places = np.arange(ends[-1]) + np.repeat(self.ends[:-1][chosen] - ends[:-1], sizes)
         return Rows(self.features[places], self.values[places], ends)
 
+    def only(self, used: np.ndarray, n_features: int) -> Rows:
+        """These rows with the features `used` alone, numbered anew."""
+        number = np.full(n_features, -1, np.int32)
+        number[used] = np.arange(len(used), dtype=np.int32)
+        features = number[self.features]
+        kept = features >= 0
+        before = np.concatenate([[0], np.cumsum(kept)])
+        return Rows(features[kept], self.values[kept], before[self.ends])
+
 
 def plain_words(text: str) -> np.ndarray:
     """Hashes of the words, whatever their case and punctuation."""
@@ -77,12 +88,15 @@ def content_features(words: np.ndarray) -> np.ndarray:
 
 
 def metadata_values(text: str, words: np.ndarray, lang: str | None, source: str | None) -> np.ndarray:
-    """Dense features: a constant, sizes, the mix of characters, repetition, and hashed language and source."""
+    """A constant, sizes, the mix of characters and repetition; then the features of the language and the source."""
     counts = np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
     size, lines = max(1, int(counts.sum())), int(counts[10]) + 1
-    values = np.zeros(METADATA_FEATURES)
     marks = sum(int(counts[ord(c)]) for c in "!#*$%&<>")
-    values[:9] = [
+    slots = [
+        TEXT_FEATURES + zlib.crc32(f"{name}={value}".encode()) % (METADATA_FEATURES - TEXT_FEATURES)
+        for name, value in (("lang", lang), ("source", source))
+    ]
+    values = [
         1.0,
         np.log1p(size) / 10,
         np.log1p(lines) / 10,
@@ -93,31 +107,48 @@ def metadata_values(text: str, words: np.ndarray, lang: str | None, source: str
         counts[48:58].sum() / size,
         len(np.unique(words)) / max(1, len(words)),
     ]
-    for name, value in (("lang", lang), ("source", source)):
-        values[9 + zlib.crc32(f"{name}={value}".encode()) % (METADATA_FEATURES - 9)] = 1.0
-    return values
+    return np.array([*values, *slots])
+
+
+def metadata_rows(values: np.ndarray) -> Rows:
+    """Feature rows from rows of `metadata_values`. A language and a source that share a feature count once."""
+    slots = values[:, TEXT_FEATURES:].astype(np.int64)
+    features = np.column_stack([np.tile(np.arange(TEXT_FEATURES), (len(values), 1)), slots])
+    present = np.column_stack([np.ones(len(values)), slots[:, 0] != slots[:, 1]])
+    amounts = np.column_stack([values[:, :TEXT_FEATURES], present])
+    return Rows(features.ravel(), amounts.ravel(), np.arange(len(values) + 1) * features.shape[1])
 
 
 def chance(odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def fit_logistic(rows: Rows, labels: np.ndarray, n_features: int, epochs: int = 12, batch: int = 256) -> np.ndarray:
-    """Logistic regression by AdaGrad over small batches; features of fewer than `RARE` rows keep weight 0."""
-    weights, squares = np.zeros(n_features), np.full(n_features, 1e-6)
-    common = np.bincount(rows.features, minlength=n_features) >= RARE
+def fit_logistic(
+    rows: Rows, labels: np.ndarray, n_features: int, rare: int = RARE, epochs: int = 12, batch: int = 256
+) -> np.ndarray:
+    """Logistic regression by AdaGrad over small batches; features of fewer than `rare` rows keep weight 0.
+
+    Only the other features, and feature 0 that each row has, take part in the updates.
+    """
+    counts = np.bincount(rows.features, minlength=n_features)
+    used = np.flatnonzero((counts >= max(1, rare)) | (np.arange(n_features) == 0))
+    common = counts[used] >= rare
+    rows = rows.only(used, n_features)
+    weights, squares = np.zeros(len(used)), np.full(len(used), 1e-6)
     order = np.random.default_rng(1).permutation(len(labels))
     batches = [(rows.take(part), labels[part]) for part in (order[i : i + batch] for i in range(0, len(order), batch))]
     for _ in range(epochs):
         for part, truth in batches:
             error = chance(part.odds(weights)) - truth
             slope = np.bincount(
-                part.features, np.repeat(error, np.diff(part.ends)) * part.values, minlength=n_features
+                part.features, np.repeat(error, np.diff(part.ends)) * part.values, minlength=len(used)
             ) / len(truth)
             slope = (slope + 1e-5 * weights) * common
             squares += slope**2
             weights -= 0.2 * slope / np.sqrt(squares)
-    return weights
+    full = np.zeros(n_features)
+    full[used] = weights
+    return full
 
 
 def fit_combination(opinions: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -144,7 +175,7 @@ class QualityModel:
         opinions = [
             1.0,
             np.clip(self.content[content_features(words)].sum(), -20, 20),
-            np.clip(self.metadata @ metadata_values(text, words, lang, source), -20, 20),
+            np.clip(metadata_rows(metadata_values(text, words, lang, source)[None]).odds(self.metadata)[0], -20, 20),
         ]
         return float(chance(np.dot(self.combined, opinions)))
 
@@ -160,10 +191,12 @@ def co_train(words: Rows, metadata: Rows, labels: np.ndarray) -> dict[str, np.nd
     """Weights of both views; the labels are 1 for good, 0 for bad and NaN for unlabelled rows."""
     seen, _ = split_labelled(labels)
     others = np.flatnonzero(np.isnan(labels))
-    views = {"content": (words, WORD_FEATURES), "metadata": (metadata, METADATA_FEATURES)}
+    views = {"content": (words, WORD_FEATURES, RARE), "metadata": (metadata, METADATA_FEATURES, 0)}
     lessons = {view: (seen, labels[seen]) for view in views}
     for round_ in range(ROUNDS + 1):
-        weights = {view: fit_logistic(rows.take(lessons[view][0]), lessons[view][1], n) for view, (rows, n) in views.items()}
+        weights = {
+            view: fit_logistic(rows.take(lessons[view][0]), lessons[view][1], n, rare) for view, (rows, n, rare) in views.items()
+        }
         if round_ < ROUNDS:
             for view, other in (("content", "metadata"), ("metadata", "content")):
                 good = chance(views[view][0].take(others).odds(weights[view]))
@@ -197,10 +230,10 @@ def training_rows(table: pa.Table) -> tuple[Rows, Rows, np.ndarray]:
         return column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())]).astype(np.int64)
 
     features, ends = lists("words")
-    dense, dense_ends = lists("values")
+    values, _ = lists("values")
     return (
         Rows(features, np.ones(len(features), np.float32), ends),
-        Rows(np.tile(np.arange(METADATA_FEATURES, dtype=np.int32), len(table)), dense, dense_ends),
+        metadata_rows(values.reshape(-1, TEXT_FEATURES + 2)),
         table["label"].to_numpy().astype(float),
     )
 
@@ -217,6 +250,7 @@ def fit_quality(
 ) -> QualityModel | None:
     """The model for labels (doc_id, quality, toxic): good documents have quality 1 and are not toxic."""
     ship_package(docs.sparkSession)
+    docs = docs.select("doc_id", "text", *[c for c in ("lang", "source") if c in docs.columns])
 
     @F.arrow_udf("array<int>")
     def words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

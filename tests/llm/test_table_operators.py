@@ -151,10 +151,11 @@ def test_quality_classifier_on_held_out_documents(spark):
         if bad:
             text[rng.randrange(80)] = "awful"
             text = [w + "##" for w in text] if i % 2 else text
-        rows.append((i, " ".join(text), "en", f"s{i % 5}"))
+        # The column `label` of the documents must not be taken for the labels.
+        rows.append((i, " ".join(text), "en", f"s{i % 5}", "x"))
         if i < 400:
             labels.append((i, 0 if bad else 1, 0))
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, label string")
     model = quality.fit_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
     scored = quality.score_quality(docs, model).where("doc_id >= 400").collect()
     right = sum((r["quality_score"] >= 0.5) == (r["doc_id"] % 3 != 0) for r in scored)
