@@ -87,6 +87,18 @@ def content_features(words: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.unique(1 + words % np.uint64(WORD_FEATURES - 1)).astype(np.int64)])
 
 
+def pack_features(features: np.ndarray) -> bytes:
+    """Sorted features below 2^18 in two bytes each: how many have each upper part, then the lower parts."""
+    upper = np.bincount(features >> 16, minlength=WORD_FEATURES >> 16)
+    return upper.astype("<u4").tobytes() + (features & 0xFFFF).astype("<u2").tobytes()
+
+
+def unpack_features(data: bytes) -> np.ndarray:
+    uppers = WORD_FEATURES >> 16
+    upper = np.repeat(np.arange(uppers, dtype=np.int32) << 16, np.frombuffer(data, "<u4", uppers))
+    return upper + np.frombuffer(data, "<u2", offset=4 * uppers)
+
+
 def metadata_values(text: str, words: np.ndarray, lang: str | None, source: str | None) -> np.ndarray:
     """A constant, sizes, the mix of characters and repetition; then the features of the language and the source."""
     counts = np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
@@ -225,12 +237,10 @@ def training_rows(table: pa.Table) -> tuple[Rows, Rows, np.ndarray]:
     first = table.group_by("chosen_id", use_threads=False).aggregate([("place", "min")])["place_min"]
     table = table.take(first)
 
-    def lists(name: str) -> tuple[np.ndarray, np.ndarray]:
-        column = pa.concat_arrays(table[name].chunks) if len(table) else pa.array([], table[name].type)
-        return column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())]).astype(np.int64)
-
-    features, ends = lists("words")
-    values, _ = lists("values")
+    words = [unpack_features(data.as_py()) for data in table["words"]]
+    features = np.concatenate([*words, np.zeros(0, np.int32)])
+    ends = np.cumsum([0, *map(len, words)])
+    values = pa.concat_arrays([*table["values"].chunks, pa.array([], table["values"].type)]).flatten().to_numpy()
     return (
         Rows(features, np.ones(len(features), np.float32), ends),
         metadata_rows(values.reshape(-1, TEXT_FEATURES + 2)),
@@ -252,10 +262,10 @@ def fit_quality(
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text", *[c for c in ("lang", "source") if c in docs.columns])
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary")
     def words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([content_features(plain_words(t.as_py() or "")) for t in texts], pa.list_(pa.int32()))
+            yield pa.array([pack_features(content_features(plain_words(t.as_py() or ""))) for t in texts], pa.binary())
 
     @F.arrow_udf("array<float>")
     def values(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,6 +143,11 @@ def test_archive_round_trip_and_pushdown(spark):
     assert [(r["target_uri"], r["payload"]) for r in some] == [("http://h0/", None)]
 
 
+def test_packed_features_are_read_back():
+    for features in ([0], [0, 1, 65535, 65536, 131072, 262143]):
+        assert quality.unpack_features(quality.pack_features(np.array(features))).tolist() == features
+
+
 def test_quality_classifier_on_held_out_documents(spark):
     rng = random.Random(7)
     rows, labels = [], []
