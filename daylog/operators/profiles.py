@@ -262,8 +262,10 @@ SELECT *, good_days / (good_days + ok_days + bad_days) AS good_share FROM (
 SIGNUP_RETENTION_SQL = f"""WITH {CURRENT_NOTES_CTE},
 cohorts AS (
   SELECT user_id, CAST(joined_at AS DATE) AS joined, CAST(date_trunc('month', joined_at) AS DATE) AS cohort_month FROM members
+),
+sizes AS (SELECT cohort_month, count(*) AS n_members FROM cohorts GROUP BY ALL),
+active AS (
+  SELECT cohort_month, CAST((entry_date - joined) // 7 AS INTEGER) AS week, count(DISTINCT user_id) AS n_active
+  FROM current_notes JOIN cohorts USING (user_id) WHERE entry_date >= joined GROUP BY ALL
 )
-SELECT cohort_month, CAST((n.entry_date - joined) // 7 AS INTEGER) AS week,
-  (SELECT count(*) FROM cohorts c WHERE c.cohort_month = m.cohort_month) AS n_members,
-  count(DISTINCT user_id) AS n_active, n_active / n_members AS share
-FROM current_notes n JOIN cohorts m USING (user_id) WHERE n.entry_date >= joined GROUP BY ALL"""
+SELECT cohort_month, week, n_members, n_active, n_active / n_members AS share FROM active JOIN sizes USING (cohort_month)"""
