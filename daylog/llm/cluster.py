@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import os
-import shutil
-import tempfile
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
+from daylog.session import new_work_dir, ship_package
 
-from daylog.session import new_work_dir
-
-PACKAGE = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-_shipped: set[str] = set()
+__all__ = ["ship_package", "stored"]
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -24,13 +19,3 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Makes this package importable in the Python workers, once for each application."""
-    context = spark.sparkContext
-    if context.applicationId not in _shipped:
-        folder = tempfile.mkdtemp(prefix="daylog-package-")
-        parent, name = os.path.split(PACKAGE)
-        context.addPyFile(shutil.make_archive(os.path.join(folder, name), "zip", parent, name))
-        _shipped.add(context.applicationId)

@@ -5,10 +5,12 @@ strings. What they find in the corpus, labelled by pattern, is a sample of
 credential formats: the strings form a prefix tree, whose statistically compatible
 states are merged into a probabilistic automaton for each kind. Every other long
 string with a digit is then scored by these automata against one learnt from
-ordinary words, and those that look like a credential are reported as `format`.
+ordinary words, and those that look like a credential are reported as `format`. What
+a pattern leaves of a longer string is scored on its own.
 
 Spark spreads the texts as Arrow batches; whole texts are searched. The automata are
-learnt on the driver from at most `SAMPLE` strings of each kind, chosen by hash.
+learnt on the driver from at most `SAMPLE` strings of each kind, chosen by hash; a long
+credential teaches in pieces of `PIECE` characters.
 
 Defined results: a null text is treated as empty and has no secrets. Offsets count
 code points, the end is exclusive. Repeated rows are searched alike. An input
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -38,7 +41,9 @@ HEX = re.compile(r"[0-9a-f]+")
 # Access keys, hexadecimal strings and further candidates all lie within such runs.
 RUN = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
 SAMPLE = 300
-SAMPLE_CHARS = 64
+PIECE = 64
+# Characters among which an ordinary word is chosen.
+NEAR = 200
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int>>"
 SYMBOLS = {c: "9" for c in "0123456789"} | {c: "f" for c in "abcdef"} | {c: "z" for c in "ghijklmnopqrstuvwxyz"}
 SYMBOLS |= {c.upper(): s.upper() for c, s in SYMBOLS.items() if c.isalpha()}
@@ -173,23 +178,33 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
 def all_spans(text: str, formats: Formats) -> list[tuple[int, int, int]]:
     """The patterns' matches, and candidates outside them whose format is a credential's."""
     found = fixed_spans(text)
-    taken = [(start, end) for start, _, end in found]
-    for run in RUN.finditer(text):
-        start, end = run.span()
-        if not any(a < end and start < b for a, b in taken) and formats.matches(run[0]):
-            found.append((start, 3, end))
-    return sorted(found)
+    others = without(text, found) if found else text
+    return sorted(found + [(run.start(), 3, run.end()) for run in RUN.finditer(others) if formats.matches(run[0])])
+
+
+def without(text: str, found: list[tuple[int, int, int]]) -> str:
+    """The text with blanks in place of the sorted matches, so that all else keeps its position."""
+    parts, at = [], 0
+    for start, _, end in found:
+        parts += [text[at:start], " " * (end - max(at, start))]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
 
 
 def examples(text: str) -> list[dict]:
-    """Labelled strings of a text: its credentials by kind, and the longest word near its middle as `plain`."""
-    found = [
-        {"kind": KINDS[kind], "value": ASSIGN.match(text, start)[2] if kind == 0 else text[start:end]}
+    """Labelled strings of a text: its credentials by kind, and as `plain` the longest word near a place drawn by hash."""
+    labelled = [
+        (KINDS[kind], ASSIGN.match(text, start)[2] if kind == 0 else text[start:end])
         for start, kind, end in fixed_spans(text)
     ]
-    middle = len(text) // 2
-    word = max(text[middle : middle + 200].split(), key=len, default="")
-    return [x for x in [*found, {"kind": "plain", "value": word}] if 4 <= len(x["value"]) <= SAMPLE_CHARS]
+    place = zlib.crc32(text.encode()) % max(1, len(text) - NEAR + 1)
+    labelled.append(("plain", max(text[place : place + NEAR].split(), key=len, default="")))
+    return [
+        {"kind": kind, "value": value[i : i + PIECE]}
+        for kind, value in labelled
+        for i in range(0, len(value), PIECE)
+        if len(value) - i >= 4
+    ]
 
 
 def learn_formats(docs: DataFrame, sample: int = SAMPLE) -> Formats:

@@ -172,3 +172,20 @@ def test_half_of_one_long_line_is_half_alike(spark):
     row = spark.createDataFrame([(" ".join(words), " ".join(words[:600] + words[:600][::-1]))], "a string, b string")
     near = row.select(fingerprints.likeness(*(fingerprints.fingerprint_sums(F.col(c)) for c in "ab"))).first()[0]
     assert near == pytest.approx(0.5, abs=0.2)
+
+
+def test_the_rest_of_a_string_is_scored_beside_a_fixed_match():
+    keys = [f"{i * 7919 ** 9 % 16 ** 40:040X}" for i in range(1, 60)]
+    formats = secrets.Formats({"hex": secrets.infer_automaton(keys)}, secrets.infer_automaton([f"plain{x}words" for x in "abcdefgh"] * 9))
+    text = "AKIA" + "A1B2C3D4E5F6G7H8" + "/" + keys[5]
+    assert secrets.all_spans(text, formats) == [(0, 1, 20), (20, 3, 61)]
+    assert secrets.mask(f"see {text}.", formats) == "see [access][format]"
+
+
+def test_long_credentials_and_words_anywhere_teach():
+    value = "".join(f"{i * 7919 ** 9 % 16 ** 40:040X}" for i in range(1, 6))
+    taught = secrets.examples(f"a token={value} in a note")
+    assert "".join(x["value"] for x in taught if x["kind"] == "assign") == value
+    text = " ".join(f"word{i:04}" for i in range(1000))
+    drawn = [int(x["value"][4:8]) for i in range(99) for x in secrets.examples(f"{text} {i}") if len(x["value"]) == 8]
+    assert min(drawn) < 100 and max(drawn) > 900
