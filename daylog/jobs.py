@@ -401,7 +401,10 @@ def classify_note_intents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def import_csv_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.import_csv_uploads(spread_scan(read_uploads(spark, tables_dir)))
+    """Stores the accepted records and, beside them, the rejected ones; returns the accepted."""
+    out = new_work_dir(spark, "import_csv_uploads")
+    SU.store_uploads(spread_scan(read_uploads(spark, tables_dir)), out, 0)
+    return SU.imported_rows(spark, out)
 
 
 def upload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -417,39 +420,40 @@ def features_with_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- streams, exports and stored tables ----------------------------------------
 
 
-def _stream(spark: SparkSession, tables_dir: str, name: str, outputs: tuple[str, ...]) -> S.StreamPaths:
-    paths = S.StreamPaths(new_work_dir(spark, name))
+# A stream job keeps its progress and its tables in `work_dir`. Given the folder of an
+# earlier run, it goes on where that one stopped; by default it starts in a new folder.
+
+
+def _stream(spark: SparkSession, tables_dir: str, work_dir: str | None, *outputs: str) -> S.StreamPaths:
+    paths = S.StreamPaths(work_dir or new_work_dir(spark, "notes_stream"))
     S.run_notes_stream(spark, tables_dir, paths, outputs, file_pattern="notes.parquet")
     return paths
 
 
-def stream_note_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    paths = _stream(spark, tables_dir, "stream_note_ingest", ())
-    return S.current_from_state(spark, paths.note_state)
+def stream_note_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    return S.current_from_state(spark, _stream(spark, tables_dir, work_dir).note_state)
 
 
-def stream_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    paths = _stream(spark, tables_dir, "stream_daily_rollup", ("rollup",))
-    return S.read_output(spark, paths.rollup, D.DAILY_COLUMNS)
+def stream_daily_rollup(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    return S.read_output(spark, _stream(spark, tables_dir, work_dir, "rollup").rollup, D.DAILY_COLUMNS)
 
 
-def stream_feature_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    paths = _stream(spark, tables_dir, "stream_feature_refresh", ("features",))
-    return S.read_output(spark, paths.features, D.FEATURE_COLUMNS)
+def stream_feature_refresh(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    return S.read_output(spark, _stream(spark, tables_dir, work_dir, "features").features, D.FEATURE_COLUMNS)
 
 
-def stream_short_sleep_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    paths = _stream(spark, tables_dir, "stream_short_sleep_alerts", ("alerts",))
+def stream_short_sleep_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    paths = _stream(spark, tables_dir, work_dir, "alerts")
     return S.read_output(spark, paths.alerts, ("user_id", "date", "prev_date", "sleep_hours", "prev_sleep_hours"))
 
 
-def watermarked_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_work_dir(spark, "watermarked_daily_rollup")
+def watermarked_daily_rollup(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    out = work_dir or new_work_dir(spark, "watermarked_daily_rollup")
     return S.run_watermarked_rollup(spark, tables_dir, out, file_pattern="notes.parquet")
 
 
-def stream_upload_import(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_work_dir(spark, "stream_upload_import")
+def stream_upload_import(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    out = work_dir or new_work_dir(spark, "stream_upload_import")
     SU.run_upload_import(spark, tables_dir, out, file_pattern="uploads.parquet")
     return SU.imported_rows(spark, out)
 

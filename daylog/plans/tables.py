@@ -1,22 +1,8 @@
-"""Small helpers for stored tables: hash buckets, existence checks, and writing."""
+"""Small helpers for stored tables: reading them as streams, and writing."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def bucket_of(key: str, n_buckets: int) -> Column:
-    """Hash bucket of a key column: pmod(xxhash64(key), n_buckets)."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists (a file-system call, no Spark job)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+from pyspark.sql import DataFrame, SparkSession
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

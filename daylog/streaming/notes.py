@@ -5,16 +5,16 @@ micro-batch in ``foreachBatch``. Progress lives in the query's checkpoint,
 and every table update is idempotent, so a batch that is replayed after a
 stop or a lost executor changes nothing the second time:
 
-* the note state is an append-only log of folded rows, one version per
-  micro-batch; reading folds it with "highest revision wins", which is
-  commutative, associative and idempotent, so deleting revisions keep a note
-  deleted when an older revision arrives later;
+* the note state holds the rows of every micro-batch with their metrics; reading
+  folds it with "highest revision wins", which is commutative, associative and
+  idempotent, so deleting revisions keep a note deleted when an older revision
+  arrives later;
 * derived tables (daily rollup, features, alerts) store, per micro-batch, the
-  complete recomputed rows of the people whose notes changed, read from only
-  those people's buckets of the note state, so they always equal a full
-  rebuild while each batch costs work in proportion to the people it touches.
+  complete recomputed rows of the people whose notes changed, so they always
+  equal a full rebuild. Each batch reads the ids and numbers of all stored notes
+  for that, so let a batch take many files (`max_files`) when the log is large.
 
-Table layout and versions are in :mod:`daylog.plans.versioned`.
+The tables are described in :mod:`daylog.plans.batches`.
 """
 
 from __future__ import annotations
@@ -25,17 +25,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from daylog.functions.rules import BUILTIN_RULES, METRIC_NAMES, RuleSet
-from daylog.operators.daily import DEFAULT_CONFIG, FeatureConfig, daily_rollup, features_from_daily, fill_daily_defaults
+from daylog.functions.rules import BUILTIN_RULES, RuleSet
+from daylog.operators.daily import daily_rollup, features_from_daily, fill_daily_defaults
 from daylog.operators.extract import with_metrics
-from daylog.plans import versioned as V
+from daylog.plans.batches import changed_people, read_people, rollup_of, write_batch, write_people
 from daylog.plans.tables import table_stream
-from daylog.sources.notes_log import CURRENT_NOTE_COLUMNS
+from daylog.sources.notes_log import CURRENT_NOTE_COLUMNS, merge_note_revisions
 from daylog.sources.tables import NOTES_LOG_COLUMNS, spread_scan
 
 # A micro-batch takes at most this many files, so a long backlog is worked off in steps.
 MAX_FILES = 1000
-STATE_COLUMNS = NOTES_LOG_COLUMNS + METRIC_NAMES
 
 
 @dataclass(frozen=True)
@@ -71,38 +70,9 @@ def notes_stream(spark: SparkSession, log_dir: str, file_pattern: str = "notes*.
     return table_stream(spark, log_dir, file_pattern, max_files)
 
 
-STATE_NUMERIC = ["note_id", "revision", "is_deleted", "user_id", "entry_date", *METRIC_NAMES]
-
-
-def apply_batch_to_state(
-    spark: SparkSession, batch: DataFrame, state_path: str, batch_id: int, rules: RuleSet = BUILTIN_RULES,
-    n_buckets: int | None = None,
-) -> DataFrame:
-    """Append one micro-batch of log rows (with their metrics) to the note
-    state as version ``batch_id``; returns the affected user_ids."""
-    rows = with_metrics(spread_scan(batch), "note", rules, True, keep=list(NOTES_LOG_COLUMNS))
-    return V.append_notes(spark, state_path, rows, batch_id, list(STATE_COLUMNS), n_buckets)
-
-
 def current_from_state(spark: SparkSession, state_path: str) -> DataFrame:
     """Current live notes held by the note state."""
-    state = V.current_notes(spark, state_path, list(STATE_COLUMNS))
-    return state.where(~F.col("is_deleted")).select(*CURRENT_NOTE_COLUMNS)
-
-
-def _note_metrics_of(spark: SparkSession, state_path: str, users: DataFrame) -> DataFrame:
-    notes = V.notes_of(spark, state_path, users, STATE_NUMERIC)
-    return notes.where(~F.col("is_deleted")).select("note_id", "user_id", "entry_date", *METRIC_NAMES)
-
-
-def rollup_for(spark: SparkSession, state_path: str, users: DataFrame) -> DataFrame:
-    return daily_rollup(_note_metrics_of(spark, state_path, users))
-
-
-def features_for(
-    spark: SparkSession, state_path: str, users: DataFrame, config: FeatureConfig = DEFAULT_CONFIG
-) -> DataFrame:
-    return features_from_daily(fill_daily_defaults(rollup_for(spark, state_path, users)), config)
+    return merge_note_revisions(spark.read.parquet(state_path))
 
 
 def short_sleep_alerts(features: DataFrame, hours: float = 6.0) -> DataFrame:
@@ -129,28 +99,30 @@ def run_notes_stream(
     file_pattern: str = "notes*.parquet",
     max_files: int = MAX_FILES,
     available_now: bool = True,
-    n_buckets: int | None = None,
 ):
     """Start (or resume from ``paths.checkpoint``) the notes stream.
 
     ``outputs`` chooses the derived tables kept current besides the note
     state: any of 'rollup', 'features', 'alerts'. With ``available_now`` the
     query processes what is there and stops; the call waits for it.
-    ``n_buckets`` sizes new tables (see :mod:`daylog.plans.versioned`).
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        users = apply_batch_to_state(spark, batch, paths.note_state, batch_id, n_buckets=n_buckets)
+        write_batch(with_metrics(spread_scan(batch), keep=list(NOTES_LOG_COLUMNS)), paths.note_state, batch_id)
+        if not outputs:
+            return
+        notes = spark.read.parquet(paths.note_state)
+        people = changed_people(notes, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        rollup = rollup_of(notes, people).persist(StorageLevel.MEMORY_AND_DISK)
+        features = features_from_daily(fill_daily_defaults(rollup))
         if "rollup" in outputs:
-            V.write_snapshot(spark, paths.rollup, users, rollup_for(spark, paths.note_state, users), batch_id, n_buckets)
-        if "features" in outputs or "alerts" in outputs:
-            feats = features_for(spark, paths.note_state, users).persist(StorageLevel.MEMORY_AND_DISK)
-            if "features" in outputs:
-                V.write_snapshot(spark, paths.features, users, feats, batch_id, n_buckets)
-            if "alerts" in outputs:
-                V.write_snapshot(spark, paths.alerts, users, short_sleep_alerts(feats), batch_id, n_buckets)
-            feats.unpersist()
-        users.unpersist()
+            write_people(people, rollup, paths.rollup, batch_id)
+        if "features" in outputs:
+            write_people(people, features, paths.features, batch_id)
+        if "alerts" in outputs:
+            write_people(people, short_sleep_alerts(features), paths.alerts, batch_id)
+        rollup.unpersist()
+        people.unpersist()
 
     writer = notes_stream(spark, log_dir, file_pattern, max_files).writeStream.foreachBatch(handle).option(
         "checkpointLocation", paths.checkpoint
@@ -163,7 +135,7 @@ def run_notes_stream(
 
 
 def read_output(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
-    return V.read_snapshot(spark, path).select(*columns)
+    return read_people(spark, path).select(*columns)
 
 
 CLOSING_COLUMNS = ["note_id", "revision", "is_deleted", "user_id", "entry_date", "received_at"]

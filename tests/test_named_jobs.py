@@ -94,6 +94,28 @@ def test_streams_read_tables_of_several_files(spark, diary):
     assert [(r["upload_id"], r["note"]) for r in jobs.stream_upload_import(spark, diary).collect()] == [(1, "sleep 7 h")]
 
 
+def test_stream_jobs_go_on_where_they_stopped(spark):
+    folder = tempfile.mkdtemp(prefix="run-resumed-", dir="/tmp")
+    first = [{"note_id": i, "user_id": i % 2, "date": day(i), "note": "sleep 5 h"} for i in range(6)]
+    later = [
+        {"note_id": 0, "user_id": 0, "revision": 2, "date": day(0), "note": "sleep 9 h"},
+        {"note_id": 1, "user_id": 1, "revision": 2, "is_deleted": True},
+        {"note_id": 9, "user_id": 3, "date": day(2), "note": "sleep 4 h"},
+    ]
+    pairs = {
+        jobs.stream_note_ingest: jobs.merge_note_revisions,
+        jobs.stream_daily_rollup: jobs.daily_rollup,
+        jobs.stream_feature_refresh: jobs.daily_features,
+        jobs.watermarked_daily_rollup: jobs.daily_rollup,
+    }
+    for rows in (first, later):
+        log_rows(spark, rows).write.mode("append").parquet(f"{folder}/notes.parquet")
+        for stream, whole in pairs.items():
+            for _ in range(2):
+                got = stream(spark, folder, f"{folder}/{stream.__name__}").collect()
+                assert sorted(map(str, got)) == sorted(map(str, whole(spark, folder).collect()))
+
+
 def test_scores_and_rankings_of_a_linear_diary(spark):
     # Wellbeing is 10 + 3 x sleep, which the smallest coefficients spread over sleep, its mean and its delta.
     hours = [4 + (i * i + i // 3) % 6 for i in range(80)]

@@ -57,17 +57,6 @@ def test_note_streams_with_restarts_equal_batch(spark, small_dir):
     assert _rows(S.read_output(spark, paths.rollup, DAILY_COLUMNS)) == _rows(expected_rollup)
     expected_features = daily_features(log)
     assert _rows(S.read_output(spark, paths.features, FEATURE_COLUMNS)) == _rows(expected_features)
-    # Compacting the note log keeps both the global and the per-person view.
-    from daylog.plans import versioned as V
-
-    compacted = tempfile.mkdtemp(prefix="run-compact-", dir="/tmp") + "/notes"
-    V.compact_notes(spark, paths.note_state, compacted, list(S.STATE_COLUMNS))
-    assert _rows(S.current_from_state(spark, compacted)) == _rows(current)
-    users = current.select("user_id").distinct()
-    live = [F.col("is_deleted") == F.lit(False)]
-    assert _rows(V.notes_of(spark, compacted, users, S.STATE_NUMERIC).where(*live)) == _rows(
-        V.notes_of(spark, paths.note_state, users, S.STATE_NUMERIC).where(*live)
-    )
     alerts = S.short_sleep_alerts(expected_features)
     cols = ("user_id", "date", "prev_date", "sleep_hours", "prev_sleep_hours")
     assert _rows(S.read_output(spark, paths.alerts, cols)) == _rows(alerts, cols)
@@ -89,7 +78,8 @@ def test_incremental_refresh_equals_rebuild_and_is_idempotent(spark, small_dir):
     path = tempfile.mkdtemp(prefix="run-inc-", dir="/tmp") + "/features"
     INC.write_features_table(spark, log.where(F.col("received_at") <= F.lit(since)), path, since)
     before = _rows(INC.read_features(spark, path))
-    changed_users = {r["user_id"] for r in INC.affected_users(log, since).collect()}
+    changed_notes = log.where(F.col("received_at") > F.lit(since)).select("note_id")
+    changed_users = {r["user_id"] for r in log.join(changed_notes, "note_id", "left_semi").collect()}
     first = _rows(INC.refresh_features(spark, log, path))
     assert first == _rows(daily_features(log))
     assert INC.processed_until(spark, path) == latest
@@ -148,24 +138,6 @@ def test_unlimited_delay_equals_the_daily_rollup(spark, small_dir):
     assert _rows(got) == _rows(daily_rollup(current_note_metrics(spark.read.parquet(f"{small_dir}/notes.parquet"))))
 
 
-def test_a_hot_account_is_written_by_several_tasks(spark):
-    from daylog.plans import versioned as V
-
-    path = tempfile.mkdtemp(prefix="run-hot-", dir="/tmp") + "/table"
-    rows = spark.range(200_000).select(F.lit(1).cast("long").alias("user_id"), F.sha2(F.col("id").cast("string"), 256).alias("x"))
-    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(size)
-    spark.conf.set(size, "1m")
-    try:
-        V.write_snapshot(spark, path, rows.limit(1), rows, 0, n_buckets=3)
-    finally:
-        spark.conf.set(size, before)
-    bucket = next(d for d in os.listdir(f"{path}/version=0") if d.startswith("bucket="))
-    assert len([f for f in os.listdir(f"{path}/version=0/{bucket}") if f.endswith(".parquet")]) > 3
-    assert V.bucket_count(spark, path, 99) == 3
-    assert V.read_snapshot(spark, path).count() == 200_000
-
-
 def test_notes_moving_between_accounts(spark):
     d1 = dt.date(2025, 5, 1)
     t = dt.datetime(2025, 5, 2, 9)
