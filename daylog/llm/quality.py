@@ -7,9 +7,10 @@ them too. A last model, fitted on labelled documents that neither has seen, weig
 calibrates the two opinions and scores every document.
 
 At most `MAX_LABELLED` labelled documents, chosen by a hash of the id, teach. All other
-documents are dealt into parts of about `PART_DOCS`. The executors train both
-classifiers on each part together with the labelled documents, and the weights of all
-parts are averaged. Every document is scored by its whole text.
+documents take part where they are read, without a shuffle: each task trains both
+classifiers on parts of about `PART_DOCS` of its documents together with the labelled
+ones, and the weights of all parts are averaged. Every document is scored by its whole
+text.
 
 Defined results: a null text is treated as an empty one, missing metadata as a value of
 its own. Several labels of one document count as its worst. Without any labelled
@@ -230,6 +231,38 @@ def labelled_ids(labels: DataFrame, most: int) -> DataFrame:
     return labelled.orderBy(F.xxhash64("chosen_id"), "chosen_id").limit(most)
 
 
+def featured(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """Both views' features of documents (chosen_id, label, text, lang, source), in place of their texts."""
+    words, values = [], []
+    for text, lang, source in zip(docs["text"], docs["lang"].to_pylist(), docs["source"].to_pylist(), strict=True):
+        text = text.as_py() or ""
+        hashes = plain_words(text)
+        words.append(pack_features(content_features(hashes)))
+        values.append(metadata_values(text, hashes, lang, source))
+    return pa.record_batch(
+        {
+            "chosen_id": docs["chosen_id"],
+            "label": docs["label"],
+            "words": pa.array(words, pa.binary()),
+            "values": pa.array(values, pa.list_(pa.float32())),
+        }
+    )
+
+
+def parts_of(batches: Iterator[pa.RecordBatch], part_docs: int) -> Iterator[pa.Table]:
+    """The features of a task's documents, in tables of `part_docs` documents; the last has the rest."""
+    part, free = [], part_docs
+    for batch in batches:
+        while len(batch):
+            part.append(featured(batch.slice(0, free)))
+            batch, free = batch.slice(free), free - len(part[-1])
+            if not free:
+                yield pa.Table.from_batches(part)
+                part, free = [], part_docs
+    if part:
+        yield pa.Table.from_batches(part)
+
+
 def training_rows(table: pa.Table) -> tuple[Rows, Rows, np.ndarray]:
     """Both views' features and the labels of a table (chosen_id, label, words, values), one row for each id."""
     table = table.sort_by("chosen_id")
@@ -262,50 +295,41 @@ def fit_quality(
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text", *[c for c in ("lang", "source") if c in docs.columns])
 
-    @F.arrow_udf("binary")
-    def words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([pack_features(content_features(plain_words(t.as_py() or ""))) for t in texts], pa.binary())
-
-    @F.arrow_udf("array<float>")
-    def values(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for columns in batches:
-            rows = zip(*(c.to_pylist() for c in columns), strict=True)
-            yield pa.array(
-                [metadata_values(t or "", plain_words(t or ""), lang, source) for t, lang, source in rows],
-                pa.list_(pa.float32()),
-            )
-
     # Broadcast: at most max_labelled ids.
     ids = F.broadcast(stored(labelled_ids(labels, max_labelled), "quality"))
     same = F.col("doc_id") == F.col("chosen_id")
-    features = [words(F.col("text")).alias("words"), values(*text_and_metadata(docs)).alias("values")]
-    labelled = docs.join(ids, same).select("chosen_id", "label", *features).toArrow()
+    columns = [c.alias(name) for name, c in zip(("text", "lang", "source"), text_and_metadata(docs), strict=True)]
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    labelled = (
+        docs.join(ids, same)
+        .select("chosen_id", "label", *columns)
+        .mapInArrow(lambda batches: map(featured, batches), f"chosen_id {id_type}, label double, words binary, values array<float>")
+        .toArrow()
+    )
     if not len(labelled):
         return None
     shared = docs.sparkSession.sparkContext.broadcast(labelled)
     n_parts = -(-docs.count() // part_docs)
 
-    def train(part: pa.Table) -> pa.Table:
-        known = shared.value
-        weights = co_train(*training_rows(pa.concat_tables([known, part.select(known.column_names).cast(known.schema)])))
-        used = {view: np.flatnonzero(w) for view, w in weights.items()}
-        return pa.table(
-            {
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts_of(batches, part_docs):
+            known = shared.value
+            weights = co_train(*training_rows(pa.concat_tables([known, part.cast(known.schema)])))
+            used = {view: np.flatnonzero(w) for view, w in weights.items()}
+            columns = {
                 "view": pa.array([view for view, places in used.items() for _ in places], pa.string()),
                 "feature": pa.array(np.concatenate(list(used.values())), pa.int64()),
                 "weight": pa.array(np.concatenate([weights[view][places] for view, places in used.items()]), pa.float64()),
                 "parts": pa.array(np.ones(sum(map(len, used.values()))), pa.float64()),
             }
-        )
+            yield pa.record_batch(columns)
 
-    others = docs.where("doc_id is not null").join(ids, same, "left_anti").select(
-        F.col("doc_id").alias("chosen_id"),
-        F.lit(None).cast("double").alias("label"),
-        *features,
-        F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)).alias("part"),
+    others = docs.where("doc_id is not null").join(ids, same, "left_anti")
+    trained = (
+        others.select(F.col("doc_id").alias("chosen_id"), F.lit(None).cast("double").alias("label"), *columns)
+        .coalesce(max(1, n_parts))
+        .mapInArrow(train, "view string, feature long, weight double, parts double")
     )
-    trained = others.groupBy("part").applyInArrow(train, "view string, feature long, weight double, parts double")
     # At most one row for each feature; the constant has a weight in every part.
     total = trained.groupBy("view", "feature").agg(F.sum("weight").alias("weight"), F.sum("parts").alias("parts")).toArrow()
     content, metadata, known = training_rows(labelled)
