@@ -233,7 +233,9 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.near_duplicate_notes(_current(spark, tables_dir))
+    log = read_notes(spark, tables_dir)
+    groups = written(Q.repeated_note_groups(log), f"{new_work_dir(spark, 'repeated_notes')}/groups")
+    return Q.near_duplicate_notes(groups, log)
 
 
 def late_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,7 +247,7 @@ def notes_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extraction_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.extraction_coverage(_current(spark, tables_dir))
+    return Q.extraction_coverage(_log_for_text(spark, tables_dir))
 
 
 def unparsed_notes(spark: SparkSession, tables_dir: str) -> DataFrame:

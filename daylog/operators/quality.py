@@ -51,22 +51,51 @@ def text_key(note: Column | str) -> Column:
     return F.trim(normalize_text(note, True))
 
 
-def near_duplicate_notes(current: DataFrame) -> DataFrame:
-    """Notes a person submitted more than once for one day with nearly the
-    same text, under different note ids."""
-    keyed = current.where(F.col("entry_date").isNotNull() & ~is_blank("note")).select("note_id", "user_id", "entry_date", "received_at", text_key("note").alias("text_key"))
+def repeated_note_groups(log: DataFrame) -> DataFrame:
+    """Groups of current notes by one person for one day whose text keys are equal.
+
+    Only a 128-bit hash of each text is folded and grouped. ``sample`` names one
+    note of the group, from which :func:`near_duplicate_notes` reads the text.
+    """
+    key = text_key("note")
+    cols = ["note_id", "revision", "is_deleted", "user_id", "entry_date", "received_at"]
+    hashed = log.select(
+        *cols,
+        F.when(~is_blank("note"), F.xxhash64(key)).alias("hash"),
+        F.when(~is_blank("note"), F.xxhash64(F.lit(1), key)).alias("other_hash"),
+    )
+    current = latest_revisions(hashed, hashed.columns).where(
+        ~F.col("is_deleted") & F.col("entry_date").isNotNull() & F.col("hash").isNotNull()
+    )
     return (
-        keyed.groupBy("user_id", "entry_date", "text_key")
+        current.groupBy("user_id", "entry_date", "hash", "other_hash")
         .agg(
             F.count(F.lit(1)).alias("n_notes"),
             F.array_sort(F.collect_list("note_id")).alias("note_ids"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
+            F.min(F.struct("note_id", "revision")).alias("sample"),
         )
         .where(F.col("n_notes") >= 2)
     )
 
 
+def near_duplicate_notes(groups: DataFrame, log: DataFrame) -> DataFrame:
+    """Notes a person submitted more than once for one day with nearly the
+    same text, under different note ids.
+
+    ``groups`` are the log's :func:`repeated_note_groups`. Stored as a table first,
+    their measured size lets the planner broadcast them, so no other text moves.
+    """
+    found = groups.join(
+        log.select(F.struct("note_id", "revision").alias("sample"), "note"), "sample"
+    ).dropDuplicates(["sample"])
+    return found.select(
+        "user_id", "entry_date", text_key("note").alias("text_key"), "n_notes", "note_ids", "first_received",
+        "last_received",
+    )
+
+
 def lateness_hours(entry_date: str = "entry_date", received_at: str = "received_at") -> Column:
     """Hours from the start of the day after entry_date (00:00 UTC) to arrival."""
     day_after = (F.unix_date(entry_date).cast("long") + 1) * MICROS_PER_DAY
@@ -140,12 +169,17 @@ def _found_flags(df: DataFrame, rules: RuleSet = BUILTIN_RULES) -> list[Column]:
     return cols
 
 
-def extraction_coverage(current: DataFrame, rules: RuleSet = BUILTIN_RULES) -> DataFrame:
-    """Per (metric, source): non-blank notes, notes where a rule matched, share."""
-    texts = current.where(~is_blank("note")).select(
-        "source", normalize_text("note", True).alias("__clean")
+def extraction_coverage(log: DataFrame, rules: RuleSet = BUILTIN_RULES) -> DataFrame:
+    """Per (metric, source): non-blank current notes, notes where a rule matched, share.
+
+    The rules read every log row where it lies; only their flags are folded by note.
+    """
+    ids = ["note_id", "revision", "is_deleted", "source"]
+    texts = log.select(
+        *ids, F.coalesce(~is_blank("note"), F.lit(False)).alias("has_text"), normalize_text("note", True).alias("__clean")
     )
-    flags = texts.select("source", *_found_flags(texts, rules))
+    found = texts.select(*ids, "has_text", *_found_flags(texts, rules))
+    flags = latest_revisions(found, found.columns).where(~F.col("is_deleted") & F.col("has_text"))
     agg = flags.groupBy("source").agg(
         F.count(F.lit(1)).alias("n_notes"),
         *[F.count_if(F.col(f"found_{m}")).alias(f"n_{m}") for m in METRIC_NAMES],
