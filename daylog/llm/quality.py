@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,10 +38,13 @@ PART_DOCS = 10_000
 ROUNDS = 2
 SURE = 0.98
 WORD_FEATURES = 1 << 18
+# Bytes at the start of packed features.
+UPPER_COUNTS = 4 * (WORD_FEATURES >> 16)
 RARE = 5
 METADATA_FEATURES = 256
 # Metadata features that are computed from the text.
 TEXT_FEATURES = 9
+BLOCK = 1000
 
 BYTES = np.arange(256)
 UPPER = (BYTES >= 65) & (BYTES <= 90)
@@ -51,31 +55,48 @@ PLAIN_LETTERS = np.where(UPPER, BYTES + 32, np.where(LETTER, BYTES, 32)).astype(
 
 @dataclass
 class Rows:
-    """Sparse feature rows: those of row i lie between `ends[i]` and `ends[i + 1]`; each row has feature 0."""
+    """Sparse feature rows: those of row i lie between `ends[i]` and `ends[i + 1]`; each row has feature 0.
+
+    Without `values`, all of them are 1. A part's rows take much memory, so they are read
+    and copied by `BLOCK` rows.
+    """
 
     features: np.ndarray
-    values: np.ndarray
+    values: np.ndarray | None
     ends: np.ndarray
 
     def odds(self, weights: np.ndarray) -> np.ndarray:
         if len(self.ends) < 2:
             return np.zeros(0)
-        return np.add.reduceat(weights[self.features] * self.values, self.ends[:-1])
+        amounts = weights[self.features]
+        return np.add.reduceat(amounts if self.values is None else amounts * self.values, self.ends[:-1])
+
+    def odds_of(self, chosen: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.zeros(0), *(self.take(block).odds(weights) for block in blocks(chosen))])
+
+    def counts_of(self, chosen: np.ndarray, n_features: int) -> np.ndarray:
+        """How many of the chosen rows have each feature."""
+        counts = np.zeros(n_features, np.int64)
+        for block in blocks(chosen):
+            counts += np.bincount(self.take(block).features, minlength=n_features)
+        return counts
 
     def take(self, chosen: np.ndarray) -> Rows:
         sizes = np.diff(self.ends)[chosen]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         places = np.arange(ends[-1]) + np.repeat(self.ends[:-1][chosen] - ends[:-1], sizes)
-        return Rows(self.features[places], self.values[places], ends)
+        return Rows(self.features[places], None if self.values is None else self.values[places], ends)
 
-    def only(self, used: np.ndarray, n_features: int) -> Rows:
-        """These rows with the features `used` alone, numbered anew."""
-        number = np.full(n_features, -1, np.int32)
-        number[used] = np.arange(len(used), dtype=np.int32)
+    def renumbered(self, number: np.ndarray) -> Rows:
+        """These rows with each feature's new number; features without one (-1) are left out."""
         features = number[self.features]
         kept = features >= 0
         before = np.concatenate([[0], np.cumsum(kept)])
-        return Rows(features[kept], self.values[kept], before[self.ends])
+        return Rows(features[kept], None if self.values is None else self.values[kept], before[self.ends])
+
+
+def blocks(chosen: np.ndarray) -> Iterator[np.ndarray]:
+    return (chosen[i : i + BLOCK] for i in range(0, len(chosen), BLOCK))
 
 
 def plain_words(text: str) -> np.ndarray:
@@ -97,7 +118,7 @@ def pack_features(features: np.ndarray) -> bytes:
 def unpack_features(data: bytes) -> np.ndarray:
     uppers = WORD_FEATURES >> 16
     upper = np.repeat(np.arange(uppers, dtype=np.int32) << 16, np.frombuffer(data, "<u4", uppers))
-    return upper + np.frombuffer(data, "<u2", offset=4 * uppers)
+    return upper + np.frombuffer(data, "<u2", offset=UPPER_COUNTS)
 
 
 def metadata_values(text: str, words: np.ndarray, lang: str | None, source: str | None) -> np.ndarray:
@@ -137,24 +158,34 @@ def chance(odds: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    rows: Rows, labels: np.ndarray, n_features: int, rare: int = RARE, epochs: int = 12, batch: int = 256
+    rows: Rows,
+    chosen: np.ndarray,
+    labels: np.ndarray,
+    n_features: int,
+    rare: int = RARE,
+    epochs: int = 12,
+    batch: int = 256,
 ) -> np.ndarray:
-    """Logistic regression by AdaGrad over small batches; features of fewer than `rare` rows keep weight 0.
+    """Logistic regression by AdaGrad over small batches of the chosen rows, which have the given labels.
 
-    Only the other features, and feature 0 that each row has, take part in the updates.
+    Features of fewer than `rare` chosen rows keep weight 0. Only the other features, and
+    feature 0 that each row has, take part in the updates.
     """
-    counts = np.bincount(rows.features, minlength=n_features)
+    counts = rows.counts_of(chosen, n_features)
     used = np.flatnonzero((counts >= max(1, rare)) | (np.arange(n_features) == 0))
     common = counts[used] >= rare
-    rows = rows.only(used, n_features)
+    number = np.full(n_features, -1, np.int32)
+    number[used] = np.arange(len(used), dtype=np.int32)
     weights, squares = np.zeros(len(used)), np.full(len(used), 1e-6)
     order = np.random.default_rng(1).permutation(len(labels))
-    batches = [(rows.take(part), labels[part]) for part in (order[i : i + batch] for i in range(0, len(order), batch))]
+    parts = [order[i : i + batch] for i in range(0, len(order), batch)]
+    batches = [(rows.take(chosen[part]).renumbered(number), labels[part]) for part in parts]
     for _ in range(epochs):
         for part, truth in batches:
             error = chance(part.odds(weights)) - truth
+            errors = np.repeat(error, np.diff(part.ends))
             slope = np.bincount(
-                part.features, np.repeat(error, np.diff(part.ends)) * part.values, minlength=len(used)
+                part.features, errors if part.values is None else errors * part.values, minlength=len(used)
             ) / len(truth)
             slope = (slope + 1e-5 * weights) * common
             squares += slope**2
@@ -208,11 +239,11 @@ def co_train(words: Rows, metadata: Rows, labels: np.ndarray) -> dict[str, np.nd
     lessons = {view: (seen, labels[seen]) for view in views}
     for round_ in range(ROUNDS + 1):
         weights = {
-            view: fit_logistic(rows.take(lessons[view][0]), lessons[view][1], n, rare) for view, (rows, n, rare) in views.items()
+            view: fit_logistic(rows, *lessons[view], n, rare) for view, (rows, n, rare) in views.items()
         }
         if round_ < ROUNDS:
             for view, other in (("content", "metadata"), ("metadata", "content")):
-                good = chance(views[view][0].take(others).odds(weights[view]))
+                good = chance(views[view][0].odds_of(others, weights[view]))
                 sure = (good >= SURE) | (good <= 1 - SURE)
                 lessons[other] = (
                     np.concatenate([seen, others[sure]]),
@@ -270,12 +301,14 @@ def training_rows(table: pa.Table) -> tuple[Rows, Rows, np.ndarray]:
     first = table.group_by("chosen_id", use_threads=False).aggregate([("place", "min")])["place_min"]
     table = table.take(first)
 
-    words = [unpack_features(data.as_py()) for data in table["words"]]
-    features = np.concatenate([*words, np.zeros(0, np.int32)])
-    ends = np.cumsum([0, *map(len, words)])
+    sizes = (pc.binary_length(table["words"]).to_numpy() - UPPER_COUNTS) // 2
+    ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    features = np.empty(ends[-1], np.int32)
+    for data, start, end in zip(table["words"], ends[:-1], ends[1:], strict=True):
+        features[start:end] = unpack_features(data.as_py())
     values = pa.concat_arrays([*table["values"].chunks, pa.array([], table["values"].type)]).flatten().to_numpy()
     return (
-        Rows(features, np.ones(len(features), np.float32), ends),
+        Rows(features, None, ends),
         metadata_rows(values.reshape(-1, TEXT_FEATURES + 2)),
         table["label"].to_numpy().astype(float),
     )
@@ -343,7 +376,7 @@ def fit_quality(
         weights = co_train(content, metadata, known)
     _, held = split_labelled(known)
     opinions = [
-        np.clip(rows.take(held).odds(weights[view]), -20, 20) for view, rows in (("content", content), ("metadata", metadata))
+        np.clip(rows.odds_of(held, weights[view]), -20, 20) for view, rows in (("content", content), ("metadata", metadata))
     ]
     return QualityModel(weights["content"], weights["metadata"], fit_combination(np.column_stack(opinions), known[held]))
 

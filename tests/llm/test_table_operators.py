@@ -3,8 +3,10 @@
 import base64
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,6 +187,25 @@ def test_quality_learns_from_every_unlabelled_document(spark):
     assert model.content[quality.content_features(quality.plain_words("rotten"))[1]] < 0
 
 
+def test_quality_training_copies_no_whole_feature_table():
+    rng = np.random.default_rng(5)
+    features = [np.unique(np.append(rng.integers(1, quality.WORD_FEATURES, 500), 0)) for _ in range(6000)]
+    metadata = np.column_stack([rng.random((6000, quality.TEXT_FEATURES)), np.tile([20, 30], (6000, 1))])
+    table = pa.table(
+        {
+            "chosen_id": np.arange(6000),
+            "label": pa.array([float(i % 2) if i < 4000 else None for i in range(6000)], pa.float64()),
+            "words": pa.array([quality.pack_features(f) for f in features], pa.binary()),
+            "values": pa.array(list(metadata.astype(np.float32)), pa.list_(pa.float32())),
+        }
+    )
+    tracemalloc.start()
+    quality.co_train(*quality.training_rows(table))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * sum(map(len, features))
+
+
 def test_quality_without_labels_keeps_everything(spark):
     docs = spark.createDataFrame([(1, None), (2, "text")], "doc_id long, text string")
     model = quality.fit_quality(docs, spark.createDataFrame([], "doc_id long, quality int, toxic int"))
