@@ -31,7 +31,7 @@ from daylog.operators.extract import with_metrics
 from daylog.plans.batches import changed_people, read_people, rollup_of, write_batch, write_people
 from daylog.plans.tables import table_stream
 from daylog.sources.notes_log import CURRENT_NOTE_COLUMNS, merge_note_revisions
-from daylog.sources.tables import NOTES_LOG_COLUMNS, spread_scan
+from daylog.sources.tables import NOTES_LOG_COLUMNS, dealt_by, spread_scan
 
 # A micro-batch takes at most this many files, so a long backlog is worked off in steps.
 MAX_FILES = 1000
@@ -162,6 +162,12 @@ def rollup_at_closing(rows: DataFrame, delay_days: int) -> DataFrame:
     return daily_rollup(timed.where(standing & ~F.col("is_deleted")).dropDuplicates(["note_id", "revision"]))
 
 
+def rows_of_days(stored: DataFrame, days: Column) -> DataFrame:
+    """All stored rows of the notes with a row that meets ``days``, the rows of a note together."""
+    notes = stored.where(days).select("note_id").distinct()
+    return dealt_by(stored.join(notes, "note_id", "left_semi"), "note_id", stored.count())
+
+
 def run_watermarked_rollup(
     spark: SparkSession,
     log_dir: str,
@@ -197,8 +203,7 @@ def run_watermarked_rollup(
         last, now = watermark(batch_id), watermark(batch_id + 1)
         closing = closing_micros("entry_date", delay_days)
         stored = stored_rows(batch_id + 1)
-        notes = stored.where((closing >= last) & (closing < now)).select("note_id").distinct()
-        days = rollup_at_closing(stored.join(notes, "note_id", "left_semi"), delay_days)
+        days = rollup_at_closing(rows_of_days(stored, (closing >= last) & (closing < now)), delay_days)
         closes = closing_micros("date", delay_days)
         days.where((closes >= last) & (closes < now)).write.mode("overwrite").parquet(f"{closed_path}/batch={batch_id}")
 
@@ -212,7 +217,6 @@ def run_watermarked_rollup(
     query.awaitTermination()
     stored = spark.read.parquet(rows_path).drop("batch")
     end = stored.agg(F.max(F.unix_micros("received_at"))).first()[0]
-    notes = stored.where(closing_micros("entry_date", delay_days) >= F.lit(end or 0)).select("note_id").distinct()
-    days = rollup_at_closing(stored.join(notes, "note_id", "left_semi"), delay_days)
+    days = rollup_at_closing(rows_of_days(stored, closing_micros("entry_date", delay_days) >= F.lit(end or 0)), delay_days)
     still_open = days.where(closing_micros("date", delay_days) >= F.lit(end or 0))
     return spark.read.parquet(closed_path).select(*still_open.columns).unionByName(still_open)

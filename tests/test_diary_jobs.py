@@ -13,8 +13,9 @@ from daylog.operators.daily import daily_features
 from daylog.operators.terms import extra_term_effects
 from daylog.plans import training
 from daylog.plans.history import features_with_uploads
-from daylog.sources.notes_log import fill_entry_dates, prepare_notes
-from daylog.sources.tables import read_notes, read_uploads
+from daylog.sources.notes_log import fill_entry_dates, merge_note_revisions, prepare_notes
+from daylog.sources.tables import dealt_by, read_notes, read_uploads
+from daylog.streaming.notes import rows_of_days
 from tests.notes_factory import day, log_rows
 from tests.test_model import labelled
 
@@ -134,6 +135,15 @@ def test_personal_models_equal_baselines_of_one_person(spark):
     days.unpersist()
 
 
+def test_parts_of_a_log_keep_their_size(spark):
+    log = log_rows(spark, [{"note_id": i, "date": day(i), "note": "sleep 7 h"} for i in range(100)])
+    current = merge_note_revisions(dealt_by(log, "note_id", 100, most=4))
+    assert current.count() == 100 and current.rdd.getNumPartitions() == 25
+    rows = log.withColumn("received_at", F.col("logged_at"))
+    kept = rows_of_days(rows, F.col("note_id") < 10)
+    assert kept.count() == 10 and kept.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_least_squares_has_the_smallest_norm():
     x = np.random.default_rng(3).normal(size=(30, 4))
     x = np.column_stack([x, x[:, 0] - x[:, 1]])
