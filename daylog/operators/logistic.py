@@ -32,12 +32,12 @@ def cross_entropy_sums(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> Sum
     loss = float((np.log(total[:, 0]) - scores[np.arange(len(y)), y]).sum())
     p /= total
     gradient = (p - np.eye(k)[y]).T @ x
-    hessian = np.empty((k, q, k, q))
+    weighted = (p[:, :, None] * x[:, None, :]).reshape(len(x), k * q)
+    hessian = -(weighted.T @ weighted)
     for a in range(k):
-        for b in range(a + 1):
-            weight = p[:, a] * ((a == b) - p[:, b])
-            hessian[a, :, b, :] = hessian[b, :, a, :] = (x * weight[:, None]).T @ x
-    return loss, gradient.ravel(), hessian.reshape(k * q, k * q)
+        own = slice(a * q, (a + 1) * q)
+        hessian[own, own] += weighted[:, own].T @ x
+    return loss, gradient.ravel(), hessian
 
 
 def newton_fit(sums: Callable[[np.ndarray], Sums], k: int, q: int, max_steps: int = 200, tol: float = 1e-8) -> np.ndarray:
@@ -51,13 +51,14 @@ def newton_fit(sums: Callable[[np.ndarray], Sums], k: int, q: int, max_steps: in
     penalty = penalty.ravel()
     # Adding one number to all intercepts changes no probability; this term fixes that number.
     intercepts = 1.0 - penalty
+    curve = np.diag(penalty) + np.outer(intercepts, intercepts)
 
     def penalized(flat: np.ndarray) -> Sums:
         loss, gradient, hessian = sums(flat.reshape(k, q))
         return (
             loss + 0.5 * float(penalty @ flat**2),
             gradient + penalty * flat,
-            hessian + np.diag(penalty) + np.outer(intercepts, intercepts),
+            hessian + curve,
         )
 
     weights = np.zeros(k * q)

@@ -1,19 +1,21 @@
 """One wellbeing model for every person, fitted on that person's own diary.
 
-All people are fitted in one distributed pass: a person's labelled days, at most one row
-per calendar day, meet in one task, where a small least-squares or logistic fit runs on
-them. No person's rows reach another's model.
+All people are fitted in one distributed pass: a person's labelled days, at most one
+per calendar day, become one row, and a task runs a small least-squares or logistic fit on
+each of its rows. No person's days reach another's model.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daylog.operators.daily import MODEL_FEATURES
-from daylog.operators.logistic import cross_entropy_sums, feature_matrix, newton_fit
+from daylog.operators.logistic import cross_entropy_sums, newton_fit
 from daylog.operators.model import feature_columns, is_test_column
 from daylog.session import ship_package
 
@@ -48,32 +50,51 @@ def classification_accuracy(x: np.ndarray, codes: np.ndarray, test: np.ndarray)
     return round(float((predicted == codes[test]).mean()), 3)
 
 
-def person_model(days: pa.Table) -> pa.Table:
-    """The model of one person from their rated days."""
-    days = days.sort_by("date")
-    label = "wellbeing" if days["wellbeing"].null_count < len(days) else "mood"
-    days = days.filter(days[label].is_valid())
-    values, codes = np.unique(days[label].to_numpy(), return_inverse=True)
-    test = days["is_test"].to_numpy()
+def person_model(x: np.ndarray, test: np.ndarray, ratings: dict[str, tuple[np.ndarray, np.ndarray]]) -> tuple:
+    """The model of one person, as the columns of the result that follow the person.
+
+    ``x`` has a row per day; for each label, ``ratings`` has the days' values and whether they are known.
+    """
+    label = "wellbeing" if ratings["wellbeing"][1].any() else "mood"
+    y, known = ratings[label]
+    x, test, y = x[known], test[known], y[known]
+    values, codes = np.unique(y, return_inverse=True)
     regression = label == "wellbeing" and len(values) > 3
-    x = feature_matrix([days[f] for f in MODEL_FEATURES])
     score, top = None, None
     if test.any() and len(np.unique(codes[~test])) > 1:
         if regression:
-            score, top = regression_result(x, days[label].to_numpy(), test)
+            score, top = regression_result(x, y, test)
         else:
             score = classification_accuracy(x, codes, test)
-    return pa.table(
-        {
-            "user_id": days["user_id"][:1],
-            "label": [label],
-            "task": ["regression" if regression else "classification"],
-            "n_train": [int((~test).sum())],
-            "n_test": [int(test.sum())],
-            "score": pa.array([score], pa.float64()),
-            "top_features": pa.array([top], pa.list_(pa.string())),
+    task = "regression" if regression else "classification"
+    return label, task, int((~test).sum()), int(test.sum()), score, top
+
+
+def person_models(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The models of people (user_id, days), each from that person's days alone."""
+    names = ["label", "task", "n_train", "n_test", "score", "top_features"]
+    types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.string())]
+    for people in batches:
+        if not len(people):
+            continue
+        ends = np.cumsum(people["days"].value_lengths().to_numpy())
+        days = people["days"].flatten()
+        features = days.field("features").flatten().to_numpy().reshape(len(days), -1)
+        x = np.column_stack([features, np.ones(len(days))])
+        test = days.field("is_test").to_numpy(zero_copy_only=False)
+        moods = days.field("mood").dictionary_encode()
+        # Numbers in the order of the labels.
+        order = np.argsort(np.argsort(moods.dictionary.to_numpy(zero_copy_only=False)))
+        values = {
+            "wellbeing": days.field("wellbeing").fill_null(0.0).to_numpy(),
+            "mood": np.append(order, -1)[moods.indices.fill_null(-1).to_numpy()],
         }
-    )
+        known = {label: days.field(label).is_valid().to_numpy(zero_copy_only=False) for label in values}
+        models = []
+        for own in map(slice, [0, *ends[:-1]], ends):
+            models.append(person_model(x[own], test[own], {label: (v[own], known[label][own]) for label, v in values.items()}))
+        columns = [pa.array(column, kind) for column, kind in zip(zip(*models, strict=True), types, strict=True)]
+        yield pa.record_batch([people["user_id"], *columns], ["user_id", *names])
 
 
 def personal_wellbeing_models(labelled: DataFrame, seed: int = 42) -> DataFrame:
@@ -85,5 +106,7 @@ def personal_wellbeing_models(labelled: DataFrame, seed: int = 42) -> DataFrame:
     """
     ship_package(labelled.sparkSession)
     rated = labelled.where(F.col("wellbeing").isNotNull() | F.col("mood").isNotNull())
-    days = rated.select("user_id", "date", "wellbeing", "mood", is_test_column(seed).alias("is_test"), *feature_columns())
-    return days.groupBy("user_id").applyInArrow(person_model, MODEL_SCHEMA)
+    features = F.array(*feature_columns()).alias("features")
+    day = F.struct("date", "wellbeing", "mood", is_test_column(seed).alias("is_test"), features)
+    people = rated.groupBy("user_id").agg(F.array_sort(F.collect_list(day)).alias("days"))
+    return people.mapInArrow(person_models, MODEL_SCHEMA)

@@ -135,6 +135,15 @@ def test_personal_models_equal_baselines_of_one_person(spark):
     days.unpersist()
 
 
+def test_people_of_one_batch_are_modelled_apart(spark):
+    days = labelled(spark, 60, 3, label=lambda u, i: float((i * (30 + u)) % 50) if u < 3 else None, mood=lambda u, i: "ab"[i % 2])
+    day = F.struct("date", "wellbeing", "mood", model.is_test_column().alias("is_test"), F.array(*model.feature_columns()).alias("features"))
+    people = days.groupBy("user_id").agg(F.array_sort(F.collect_list(day)).alias("days")).toArrow().combine_chunks().to_batches()[0]
+    together = next(personal.person_models(iter([people]))).to_pylist()
+    alone = [next(personal.person_models(iter([people.slice(i, 1)]))).to_pylist()[0] for i in range(len(people))]
+    assert len(alone) == 3 and together == alone
+
+
 def test_parts_of_a_log_keep_their_size(spark):
     log = log_rows(spark, [{"note_id": i, "date": day(i), "note": "sleep 7 h"} for i in range(100)])
     current = merge_note_revisions(dealt_by(log, "note_id", 100, most=4))
