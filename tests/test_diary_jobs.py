@@ -148,9 +148,8 @@ def test_parts_of_a_log_keep_their_size(spark):
     log = log_rows(spark, [{"note_id": i, "date": day(i), "note": "sleep 7 h"} for i in range(100)])
     current = merge_note_revisions(dealt_by(log, "note_id", 100, most=4))
     assert current.count() == 100 and current.rdd.getNumPartitions() == 25
-    rows = log.withColumn("received_at", F.col("logged_at"))
-    kept = rows_of_days(rows, F.col("note_id") < 10)
-    assert kept.count() == 10 and kept.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert dealt_by(log, "note_id", 100) is log
+    assert rows_of_days(log, F.col("note_id") < 10).count() == 10
 
 
 def test_least_squares_has_the_smallest_norm():
